@@ -139,9 +139,9 @@ def roll_balances(
     return rolled.select(
         "on_date", "account_rk", "balance_out", "balance_out_rub", "sign", *_AMOUNTS,
         F.when(is_start, F.col("seed_out"))
-        .when(continues, (F.col("balance_out") - F.col("delta")).cast(MONEY)).alias("opening"),
+        .when(continues, F.col("balance_out") - F.col("delta")).cast(MONEY).alias("opening"),
         F.when(is_start, F.col("seed_rub"))
-        .when(continues, (F.col("balance_out_rub") - F.col("delta_rub")).cast(MONEY)).alias("opening_rub"),
+        .when(continues, F.col("balance_out_rub") - F.col("delta_rub")).cast(MONEY).alias("opening_rub"),
     )
 
 
