@@ -541,3 +541,23 @@ def currency_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currency codes with several dictionary rows, and the accounts they multiply."""
     ex = _second(spark, source_dir)
     return marts.currency_name_conflicts(ex.dict_currency, ex.rd_account)
+
+
+MODEL_INFO = TableSpec("models", "holiday_early_finish", schemas._struct(
+    ("model_path", schemas.STR), ("training_rows", schemas.KEY), ("trained_at", schemas.STR)))
+
+
+def holiday_early_finish_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on holidays of even deal_rk, store the model with its training size, score odd deal_rk."""
+    from ledgerspark.operators import scoring
+
+    ex = _second(spark, source_dir)
+    features = scoring.holiday_features(ex.loan_holiday, ex.deal_info)
+    train = scoring.even_deal(features)
+    model = scoring.train_early_finish(train)
+    wh = Warehouse.fresh(spark, "holiday_early_finish_model")
+    model_path = f"{wh.root}/models/holiday_early_finish/{wh.run_id}"
+    model.write().save(model_path)
+    rows = train.count()
+    wh.replace(MODEL_INFO, spark.createDataFrame([(model_path, rows, dt.datetime.now().isoformat())], MODEL_INFO.schema))
+    return scoring.score_early_finish(model, scoring.odd_deal(features))

@@ -151,3 +151,41 @@ def recompute_from(
     seed = opening_balance(snapshot, rates, seed_day) if first == start else balances_on(wh, seed_day)
     rolled = balance_range(seed, stored_turnover(wh), accounts, first, end)
     write_balance_days(wh, rolled, days_between(first, end), "balances rerun")
+
+
+def changed_days(raw_postings: DataFrame, cutoff: dt.datetime) -> list[dt.date]:
+    """Posting days that received rows loaded at or after ``cutoff`` (a short list of dates)."""
+    rows = raw_postings.where(F.col("load_ts") >= F.lit(cutoff)).select("oper_date").distinct().collect()
+    return sorted(r["oper_date"] for r in rows)
+
+
+def rerun_late_postings(
+    wh: Warehouse,
+    raw_postings: DataFrame,
+    postings: DataFrame,
+    snapshot: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    cutoff: dt.datetime,
+    start: dt.date,
+    end: dt.date,
+) -> DataFrame:
+    """Bring marts filled before ``cutoff`` up to date with the postings loaded since.
+
+    Only posting days that received late rows get new turnover; balances are
+    rolled again from the earliest of them. Returns the balance mart rows of
+    [start, end].
+    """
+    recompute_from(wh, postings, snapshot, accounts, rates, changed_days(raw_postings, cutoff), start, end)
+    wh.audit("rerun_late_postings", "end", f"postings loaded since {cutoff}")
+    return stored_balances(wh).where(F.col("on_date").between(F.lit(start), F.lit(end)))
+
+
+def replace_turnover_days(
+    wh: Warehouse, postings: DataFrame, accounts: DataFrame, rates: DataFrame, days: list[dt.date]
+) -> DataFrame:
+    """Recompute the given turnover days from ``postings``; days left without postings end empty."""
+    wanted = sorted(set(days))
+    subset = postings.where(F.col("oper_date").isin(*[F.lit(d) for d in wanted]))
+    write_turnover_days(wh, account_turnover(subset, accounts, rates, wanted[0], wanted[-1]), wanted, "replace days")
+    return stored_turnover(wh)
