@@ -467,7 +467,7 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_postings(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible sample of about one posting in a hundred."""
-    scan = spark.read.parquet(extract_path(source_dir, "ft_posting_f"))
+    scan = spark.read.parquet(extract_path(source_dir, "ft_posting_f", spark))
     drawn = analytics.sample_postings(scan, fraction, seed)
     return cleaning.stored_postings(bind_by_name(drawn, schemas.EXTRACTS["ft_posting_f"]))
 

@@ -27,12 +27,20 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f"`{lowered[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def extract_path(source_dir: str, name: str) -> str:
-    """Location of extract ``name`` in ``source_dir``: ``name.parquet`` or ``name.csv``."""
+def extract_path(source_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of extract ``name`` in ``source_dir``: ``name.parquet`` or ``name.csv``.
+
+    Existence is checked on the folder's own file system when a session is given.
+    """
     base = source_dir.rstrip("/")
     for suffix in (".parquet", ".csv"):
         candidate = f"{base}/{name}{suffix}"
-        if "://" in candidate or os.path.exists(candidate):
+        if spark is not None:
+            from ledgerspark.sources.warehouse import path_exists
+
+            if path_exists(spark, candidate):
+                return candidate
+        elif os.path.exists(candidate):
             return candidate
     return f"{base}/{name}.parquet"
 
@@ -43,7 +51,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, *, encoding: s
     Text extracts are ';'-separated with a header line; the currency extract is
     cp1252 unless ``encoding`` says otherwise.
     """
-    path = extract_path(source_dir, name)
+    path = extract_path(source_dir, name, spark)
     schema = EXTRACTS[name]
     if path.endswith(".csv"):
         from ledgerspark.sources.csvfiles import read_delimited_by_header
