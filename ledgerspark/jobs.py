@@ -548,16 +548,15 @@ MODEL_INFO = TableSpec("models", "holiday_early_finish", schemas._struct(
 
 
 def holiday_early_finish_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on holidays of even deal_rk, store the model with its training size, score odd deal_rk."""
+    """Learn early finishes from every holiday with a recorded outcome, store the model, score every holiday."""
     from ledgerspark.operators import scoring
 
     ex = _second(spark, source_dir)
     features = scoring.holiday_features(ex.loan_holiday, ex.deal_info)
-    train = scoring.even_deal(features)
-    model = scoring.train_early_finish(train)
+    model = scoring.train_early_finish(features)
     wh = Warehouse.fresh(spark, "holiday_early_finish_model")
     model_path = f"{wh.root}/models/holiday_early_finish/{wh.run_id}"
     model.write().save(model_path)
-    rows = train.count()
+    rows = features.where(F.col("label").isNotNull()).count()
     wh.replace(MODEL_INFO, spark.createDataFrame([(model_path, rows, dt.datetime.now().isoformat())], MODEL_INFO.schema))
-    return scoring.score_early_finish(model, scoring.odd_deal(features))
+    return scoring.score_early_finish(model, features)

@@ -24,7 +24,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, LongType
 
@@ -80,6 +80,20 @@ def _slice_dir(columns: Sequence[str], value) -> str:
     return "/".join(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}" for c, v in zip(columns, values))
 
 
+def _leaf_dirs(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Relative paths of the partition folders ``depth`` levels below ``path``."""
+    level = [""]
+    for _ in range(depth):
+        level = [f"{p}/{d}" if p else d for p in level for d in list_dirs(spark, f"{path}/{p}" if p else path)]
+    return level
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 class Warehouse:
     """Tables of one warehouse root, addressed by :class:`TableSpec`."""
 
@@ -134,20 +148,23 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(f"{self.path(spec)}/{versions[-1]}")
 
+    def _count(self, path: str) -> int:
+        """Rows of a Parquet folder, answered from the file footers."""
+        return self.spark.read.parquet(path).count()
+
     def replace(self, spec: TableSpec, df: DataFrame) -> int:
         """Replace the whole table; the old version stays readable if the write fails."""
-        obs = Observation()
-        counted = df.select(*spec.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.parquet(f"{self.path(spec)}/{self._next_version(spec)}")
-        return int(obs.get["rows"])
+        target = f"{self.path(spec)}/{self._next_version(spec)}"
+        df.select(*spec.columns).write.parquet(target)
+        return self._count(target)
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         """Add rows to the current version without touching existing ones."""
         self.ensure(spec)
-        obs = Observation()
-        counted = df.select(*spec.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("append").parquet(f"{self.path(spec)}/{self._versions(spec)[-1]}")
-        return int(obs.get["rows"])
+        target = f"{self.path(spec)}/{self._versions(spec)[-1]}"
+        before = self._count(target)
+        df.select(*spec.columns).write.mode("append").parquet(target)
+        return self._count(target) - before
 
     # ---- sliced tables ------------------------------------------------------
 
@@ -155,13 +172,15 @@ class Warehouse:
         """Replace the given slices (partition values) with the rows of ``df`` in them.
 
         Rows outside the slices are ignored; slices without rows end empty.
-        Returns the number of rows written and of slices left empty.
+        The rows are computed once into a staging folder of this run; its
+        partition folders tell which slices have rows, and the table then takes
+        them by dynamic partition overwrite. Returns the number of rows written
+        and of slices left empty.
         """
         cols = list(spec.partition_by)
         wanted = list(slices)
         if not wanted:
             return {}
-        key = F.struct(*cols) if len(cols) > 1 else F.col(cols[0])
         if len(cols) > 1:
             cond = F.lit(False)
             for w in wanted:
@@ -171,18 +190,20 @@ class Warehouse:
                 cond = cond | one
         else:
             cond = F.col(cols[0]).isin(*[F.lit(w) for w in wanted])
-        rows = df.select(*spec.columns).where(cond)
-        obs = Observation()
-        counted = rows.observe(obs, F.collect_set(key).alias("seen"), F.count(F.lit(1)).alias("rows"))
-        (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staging = f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
+        df.select(*spec.columns).where(cond).write.partitionBy(*cols).parquet(staging)
+        staged = self.spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*cols).parquet(self.path(spec)))
-        present = {_norm(k) for k in (obs.get["seen"] or [])}
+        present = set(_leaf_dirs(self.spark, staging, len(cols)))
         data_schema = StructType([f for f in spec.schema.fields if f.name not in cols])
         empty = self.spark.createDataFrame([], data_schema)
-        for w in wanted:
-            if _norm(w) not in present:
-                empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
-        return {"rows": int(obs.get["rows"]), "slices": len(wanted), "empty": sum(_norm(w) not in present for w in wanted)}
+        missing = [w for w in wanted if _slice_dir(cols, w) not in present]
+        for w in missing:
+            empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
+        rows = self._count(staging)
+        _remove(self.spark, staging)
+        return {"rows": rows, "slices": len(wanted), "empty": len(missing)}
 
     # ---- audit -------------------------------------------------------------
 
@@ -201,9 +222,3 @@ class Warehouse:
 
     def audit_log(self) -> DataFrame:
         return self.read(AUDIT)
-
-
-def _norm(v):
-    if isinstance(v, tuple) or hasattr(v, "__fields__"):
-        return tuple(v)
-    return v

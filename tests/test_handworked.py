@@ -87,3 +87,70 @@ def test_step_equals_range(spark):
         stepped.extend(prev.collect())
     rng = balances.balance_range(seed, turn, hw.accounts(spark), d("2018-01-01"), d("2018-01-10")).collect()
     assert sorted(stepped) == sorted(rng)
+
+
+def test_form_101(spark):
+    from ledgerspark.operators import report
+
+    seed = balances.opening_balance(hw.snapshot(spark), hw.rates(spark), d("2017-12-31"))
+    turn = turnover.account_turnover(hw.postings(spark), hw.accounts(spark), hw.rates(spark), d("2018-01-01"), d("2018-02-01"))
+    rolled = balances.balance_range(seed, turn, hw.accounts(spark), d("2018-01-01"), d("2018-01-31"))
+    marts = rolled.unionByName(seed)
+    got = report.form_101(hw.accounts(spark), hw.directory(spark), marts, turn, d("2018-02-01")).collect()
+    lines = {r.ledger_account: tuple(_num(x) for x in r[5:]) for r in got}
+    expect = {
+        "30102": (1000, 575, 1575, 100, 120, 220, 40, 0, 40, 1060, 695, 1755),
+        "40702": (500, 0, 500, 40, 0, 40, 220, 0, 220, 680, 0, 680),
+        "45201": (70, 0, 70, 0, 0, 0, 0, 0, 0, 70, 0, 70),
+        "47422": (30, 0, 30, 0, 0, 0, 0, 0, 0, 30, 0, 30),
+    }
+    assert lines == {k: tuple(_num(x) for x in v) for k, v in expect.items()}
+    assert {(r.from_date, r.to_date) for r in got} == {(d("2018-01-01"), d("2018-01-31"))}
+
+
+def test_form_101_compat_drops_quiet_line(spark):
+    from ledgerspark.operators import report
+
+    seed = balances.opening_balance(hw.snapshot(spark), hw.rates(spark), d("2017-12-31"))
+    turn = turnover.account_turnover_compat(hw.postings(spark), hw.accounts(spark), hw.rates(spark), d("2018-01-01"), d("2018-02-01"))
+    rolled = balances.balance_range(seed, turn, hw.accounts(spark), d("2018-01-01"), d("2018-01-31"))
+    got = report.form_101_compat(hw.accounts(spark), hw.directory(spark), rolled.unionByName(seed), turn, d("2018-02-01"))
+    assert sorted(r.ledger_account for r in got.collect()) == ["30102", "40702", "47422"]
+
+
+def test_repair(spark):
+    from ledgerspark.operators import repair
+    from ledgerspark.sources.schemas import ACCOUNT_BALANCE
+
+    rows = [(7, d("2023-01-01"), D(10), D(20)), (7, d("2023-01-02"), D(25), D(30)),
+            (7, d("2023-01-05"), None, None), (7, d("2023-01-06"), D(40), D(50))]
+    chain = spark.createDataFrame(rows, ACCOUNT_BALANCE.schema)
+    opening = sorted(repair.repair_opening(chain).collect())
+    closing = sorted(repair.repair_closing(chain).collect())
+    assert [(_num(r.account_in_sum)) for r in opening] == [_num(10), _num(20), _num(30), _num(40)]
+    assert [(_num(r.account_out_sum)) for r in closing] == [_num(25), _num(30), _num(40), _num(50)]
+    breaks = repair.balance_chain_breaks(chain).collect()
+    assert sorted(r.effective_date for r in breaks) == [d("2023-01-02"), d("2023-01-05"), d("2023-01-06")]
+
+
+def test_load_cases(spark):
+    from ledgerspark.operators import cleaning
+    from ledgerspark.operators.merge import upsert_rows
+
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    incoming = cleaning.keep_last(spark.createDataFrame([(2, "c", 1), (3, "d", 2), (2, "e", 3)], "k int, v string, line_no int"), ["k"])
+    merged = upsert_rows(target, incoming.drop("line_no"), ["k"])
+    assert sorted(merged.collect()) == [(1, "a"), (2, "e"), (3, "d")]
+
+    rates = spark.createDataFrame(
+        [(d("2018-01-01"), None, 1, 1.0, "x", 1), (d("2018-01-01"), None, 1, 2.0, "x", 2), (d("2018-01-01"), None, 1, 1.0, "x", 3)],
+        "data_actual_date date, data_actual_end_date date, currency_rk bigint, reduced_cource double, code_iso_num string, line_no bigint")
+    kept = cleaning.stored_exchange_rates(rates).collect()
+    assert [_num(r.reduced_cource) for r in kept] == [_num(2)]
+
+    # '˜' is the extract's no-value mark; the rows are made up for the test.
+    cur = spark.createDataFrame(
+        [(1, d("2017-01-01"), None, "036", "AUD", 1), (2, d("2017-01-01"), None, None, "˜", 2), (3, d("2017-01-01"), None, "643", None, 3)],
+        "currency_rk bigint, data_actual_date date, data_actual_end_date date, currency_code string, code_iso_char string, line_no bigint")
+    got = sorted((r.currency_code, r.code_iso_char) for r in cleaning.stored_currencies(cur).collect())
+    assert got == [("-1", "NoV"), ("36", "AUD"), ("643", "NoV")]
