@@ -28,9 +28,9 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def compose(name: str) -> str:
-    """The complete DuckDB statement for job ``name``."""
-    body = _text(name)
+def compose(name: str, body: str | None = None) -> str:
+    """The complete DuckDB statement for job ``name``, or for the statement ``body`` over the shared preludes."""
+    body = _text(name) if body is None else body
     uses: list[str] = []
     aliases: list[tuple[str, str]] = []
     periods: list[tuple[str, str]] = []

@@ -148,23 +148,23 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(f"{self.path(spec)}/{versions[-1]}")
 
-    def _count(self, path: str) -> int:
-        """Rows of a Parquet folder, answered from the file footers."""
-        return self.spark.read.parquet(path).count()
+    def _count(self, spec: TableSpec, path: str) -> int:
+        """Rows of a Parquet folder of the table, answered from the file footers."""
+        return self.spark.read.schema(spec.schema).parquet(path).count()
 
     def replace(self, spec: TableSpec, df: DataFrame) -> int:
         """Replace the whole table; the old version stays readable if the write fails."""
         target = f"{self.path(spec)}/{self._next_version(spec)}"
         df.select(*spec.columns).write.parquet(target)
-        return self._count(target)
+        return self._count(spec, target)
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         """Add rows to the current version without touching existing ones."""
         self.ensure(spec)
         target = f"{self.path(spec)}/{self._versions(spec)[-1]}"
-        before = self._count(target)
+        before = self._count(spec, target)
         df.select(*spec.columns).write.mode("append").parquet(target)
-        return self._count(target) - before
+        return self._count(spec, target) - before
 
     # ---- sliced tables ------------------------------------------------------
 
@@ -191,7 +191,8 @@ class Warehouse:
         else:
             cond = F.col(cols[0]).isin(*[F.lit(w) for w in wanted])
         staging = f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
-        df.select(*spec.columns).where(cond).write.partitionBy(*cols).parquet(staging)
+        # rebalance: AQE sizes the files of each slice and splits a hot slice over several tasks
+        df.select(*spec.columns).where(cond).hint("rebalance", *cols).write.partitionBy(*cols).parquet(staging)
         staged = self.spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*cols).parquet(self.path(spec)))
@@ -201,7 +202,7 @@ class Warehouse:
         missing = [w for w in wanted if _slice_dir(cols, w) not in present]
         for w in missing:
             empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
-        rows = self._count(staging)
+        rows = self._count(spec, staging)
         _remove(self.spark, staging)
         return {"rows": rows, "slices": len(wanted), "empty": len(missing)}
 
