@@ -26,29 +26,17 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _audit_days(wh: Warehouse, job: str, spec, start: dt.date, end: dt.date) -> None:
-    counts = (
-        wh.read(spec).where(F.col("on_date").between(F.lit(start), F.lit(end)))
-        .groupBy(F.col("on_date").alias("slice")).agg(F.count(F.lit(1)).alias("rows"))
-    )
-    wh.audit_counts(job, counts)
-
-
 def write_turnover_days(wh: Warehouse, turnover: DataFrame, days: list[dt.date], job: str = "turnover") -> None:
     """Replace the given days of the turnover mart; days without rows end empty."""
     if not days:
         return
-    wh.ensure(TURNOVER_MART)
-    wh.replace_slices(TURNOVER_MART, turnover, days)
-    _audit_days(wh, job, TURNOVER_MART, min(days), max(days))
+    wh.audit_slices(job, wh.replace_slices(TURNOVER_MART, turnover, days)["per_slice"])
 
 
 def write_balance_days(wh: Warehouse, balances: DataFrame, days: list[dt.date], job: str = "balances") -> None:
     if not days:
         return
-    wh.ensure(BALANCE_MART)
-    wh.replace_slices(BALANCE_MART, balances, days)
-    _audit_days(wh, job, BALANCE_MART, min(days), max(days))
+    wh.audit_slices(job, wh.replace_slices(BALANCE_MART, balances, days)["per_slice"])
 
 
 def stored_turnover(wh: Warehouse) -> DataFrame:

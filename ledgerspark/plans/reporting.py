@@ -33,7 +33,6 @@ from ledgerspark.sources.warehouse import Warehouse
 def write_report(wh: Warehouse, report: DataFrame, report_date: dt.date, job: str = "form_101") -> DataFrame:
     """Replace the report's period slice and log its size; returns the stored rows of the period."""
     from_date, to_date = report_period(report_date)
-    wh.ensure(FORM_101)
     result = wh.replace_slices(FORM_101, report, [(from_date, to_date)])
     stored = stored_period(wh, from_date, to_date)
     ledgers = stored.select("ledger_account").distinct().count()

@@ -80,14 +80,6 @@ def _slice_dir(columns: Sequence[str], value) -> str:
     return "/".join(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}" for c, v in zip(columns, values))
 
 
-def _leaf_dirs(spark: SparkSession, path: str, depth: int) -> list[str]:
-    """Relative paths of the partition folders ``depth`` levels below ``path``."""
-    level = [""]
-    for _ in range(depth):
-        level = [f"{p}/{d}" if p else d for p in level for d in list_dirs(spark, f"{path}/{p}" if p else path)]
-    return level
-
-
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     fs, hpath = _fs(spark, path)
@@ -158,13 +150,21 @@ class Warehouse:
         df.select(*spec.columns).write.parquet(target)
         return self._count(spec, target)
 
-    def append(self, spec: TableSpec, df: DataFrame) -> int:
-        """Add rows to the current version without touching existing ones."""
-        self.ensure(spec)
-        target = f"{self.path(spec)}/{self._versions(spec)[-1]}"
-        before = self._count(spec, target)
+    def append(self, spec: TableSpec, df: DataFrame, count: bool = True) -> int | None:
+        """Add rows to the current version without touching existing ones.
+
+        Returns the number of rows added, read from the file footers, unless
+        ``count`` is false. A table without a version gets the rows as its first one.
+        """
+        versions = [] if spec.partition_by else self._versions(spec)
+        if not versions:
+            target = f"{self.path(spec)}/{self._next_version(spec)}"
+            df.select(*spec.columns).write.parquet(target)
+            return self._count(spec, target) if count else None
+        target = f"{self.path(spec)}/{versions[-1]}"
+        before = self._count(spec, target) if count else 0
         df.select(*spec.columns).write.mode("append").parquet(target)
-        return self._count(spec, target) - before
+        return self._count(spec, target) - before if count else None
 
     # ---- sliced tables ------------------------------------------------------
 
@@ -172,10 +172,11 @@ class Warehouse:
         """Replace the given slices (partition values) with the rows of ``df`` in them.
 
         Rows outside the slices are ignored; slices without rows end empty.
-        The rows are computed once into a staging folder of this run; its
-        partition folders tell which slices have rows, and the table then takes
-        them by dynamic partition overwrite. Returns the number of rows written
-        and of slices left empty.
+        The rows are computed once into a staging folder of this run; one small
+        aggregate over it (at most one row per requested slice) tells which
+        slices have rows and how many, and the table then takes the staged
+        rows by dynamic partition overwrite. Returns the rows written, the
+        slices requested and left empty, and ``per_slice``: {slice: rows}.
         """
         cols = list(spec.partition_by)
         wanted = list(slices)
@@ -194,32 +195,33 @@ class Warehouse:
         # rebalance: AQE sizes the files of each slice and splits a hot slice over several tasks
         df.select(*spec.columns).where(cond).hint("rebalance", *cols).write.partitionBy(*cols).parquet(staging)
         staged = self.spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*cols).parquet(self.path(spec)))
-        present = set(_leaf_dirs(self.spark, staging, len(cols)))
+        per_slice = {
+            (tuple(r[c] for c in cols) if len(cols) > 1 else r[cols[0]]): r["rows"]
+            for r in staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()
+        }
+        if per_slice:
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*cols).parquet(self.path(spec)))
         data_schema = StructType([f for f in spec.schema.fields if f.name not in cols])
         empty = self.spark.createDataFrame([], data_schema)
-        missing = [w for w in wanted if _slice_dir(cols, w) not in present]
+        missing = [w for w in wanted if w not in per_slice]
         for w in missing:
             empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
-        rows = self._count(spec, staging)
         _remove(self.spark, staging)
-        return {"rows": rows, "slices": len(wanted), "empty": len(missing)}
+        return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": len(missing), "per_slice": per_slice}
 
     # ---- audit -------------------------------------------------------------
 
     def audit(self, job: str, event: str, message: str = "", rows: int | None = None) -> None:
         row = [(dt.datetime.now(), self.run_id, job, event, message, rows)]
-        self.append(AUDIT, self.spark.createDataFrame(row, AUDIT.schema))
-
-    def audit_counts(self, job: str, counts: DataFrame) -> None:
-        """Append one audit row per slice from a (slice, rows) DataFrame, without collecting it."""
-        events = counts.select(
-            F.localtimestamp().alias("time_point"), F.lit(self.run_id).alias("run_id"), F.lit(job).alias("job"),
-            F.lit("rows").alias("event"), F.concat(F.lit(f"{job} "), F.col("slice").cast("string")).alias("message"),
-            F.col("rows").cast("bigint").alias("rows"),
-        )
-        self.append(AUDIT, events)
+        self.append(AUDIT, self.spark.createDataFrame(row, AUDIT.schema), count=False)
+
+    def audit_slices(self, job: str, per_slice: dict) -> None:
+        """Append one audit row per written slice with its row count."""
+        now = dt.datetime.now()
+        rows = [(now, self.run_id, job, "rows", f"{job} {k}", n) for k, n in sorted(per_slice.items())]
+        if rows:
+            self.append(AUDIT, self.spark.createDataFrame(rows, AUDIT.schema), count=False)
 
     def audit_log(self) -> DataFrame:
         return self.read(AUDIT)
