@@ -6,7 +6,7 @@ default parameters. Jobs that store results write them into a new warehouse
 under the session's shared folder (``spark.checkpoint.dir``) and return the
 stored rows, so what is returned is what a later job would read.
 
-Defaults follow the reference month of the data: the snapshot is taken on
+Defaults follow the report month of the data: the snapshot is taken on
 2017-12-31, the marts start on 2018-01-01 and the first report is dated
 2018-02-01.
 """
