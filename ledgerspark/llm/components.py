@@ -38,4 +38,4 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _with_smallest(edges: DataFrame, total: int) -> DataFrame:
     """Add to each edge the smallest of a and all its neighbours."""
     nodes = edges.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"), F.count("*").alias("degree"))
-    return join_groups(edges, nodes, "a", "degree", total, "b")
+    return join_groups(edges, nodes, "a", "degree", total, F.xxhash64("b"))

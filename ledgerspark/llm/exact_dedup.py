@@ -55,7 +55,7 @@ def mark_copies(documents: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) ->
     suspects = probed.filter(maybe).select(*rows.columns)
     first = F.min(F.struct((-F.col("length")).alias("a"), F.col("doc_id").isNull().alias("b"), "doc_id", "row_no"))
     groups = suspects.groupBy("digest").agg(F.count("*").alias("group_size"), first.alias("first"))
-    members = join_groups(suspects, groups, "digest", "group_size", total, "row_no").select(
+    members = join_groups(suspects, groups, "digest", "group_size", total, F.col("row_no").cast("string").cast("binary")).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",

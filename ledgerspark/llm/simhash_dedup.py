@@ -165,5 +165,5 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = rooted.checkpoint()
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("nodes"))
-    labelled = join_groups(rooted, components, "root", "nodes", rooted.count(), "fingerprint").select("fingerprint", "copies", "component_id")
-    return join_groups(rows, labelled, "fingerprint", "copies", rows.count(), "doc_id").select("doc_id", "fingerprint", "component_id")
+    labelled = join_groups(rooted, components, "root", "nodes", rooted.count(), F.xxhash64("fingerprint")).select("fingerprint", "copies", "component_id")
+    return join_groups(rows, labelled, "fingerprint", "copies", rows.count(), F.xxhash64("doc_id")).select("doc_id", "fingerprint", "component_id")
