@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exact_dedup, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
+from ledgerspark.sources.warehouse import shared_dir
 
 URL_RULES = (
     url_filter.Rule("block", "net"),
@@ -19,7 +20,15 @@ SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, on which the operators rely; set from the warehouse root where it is not set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    checkpoint_dir(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

@@ -156,4 +156,4 @@ def identify(model: LanguageModel, text: Column) -> Column:
             rows.append((model.languages[best], min(1.0, float(own[best])), [x for x, s in zip(model.languages, own, strict=True) if s > 0]))
         return pd.DataFrame(rows, columns=["lang", "score", "languages"])
 
-    return judge(text)
+    return judge.asNondeterministic()(text)  # else a filter on the result would compute it a second time

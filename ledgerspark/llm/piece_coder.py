@@ -17,7 +17,7 @@ SPACE = "▁"
 #: An unknown character scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Chunks whose ids a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 class PieceCoder:
