@@ -378,6 +378,17 @@ def form_101_series(spark: SparkSession, source_dir: str,
     return wh.read(FORM_101)
 
 
+def form_101_comparison(spark: SparkSession, source_dir: str, earlier: dt.date = dt.date(2018, 2, 1),
+                        later: dt.date = dt.date(2018, 3, 1)) -> DataFrame:
+    """How each ledger account's Form 101 amounts changed from one report date to a later one."""
+    t = inputs(spark, source_dir)
+    last = max(report_period(d)[1] for d in (earlier, later))
+    wh = _marts_for_report(spark, t, last, "form_101_comparison")
+    first, second = (report.form_101(t.accounts, t.directory, wh.read(BALANCE_MART), wh.read(TURNOVER_MART), d)
+                     for d in (earlier, later))
+    return report.form_101_difference(first, second)
+
+
 # ---- controls and reports over the marts -------------------------------------------
 
 
@@ -548,15 +559,17 @@ MODEL_INFO = TableSpec("models", "holiday_early_finish", schemas._struct(
 
 
 def holiday_early_finish_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn early finishes from every holiday with a recorded outcome, store the model, score every holiday."""
+    """Learn early finishes from the holidays of even deal_rk, store the model, score those of odd deal_rk."""
     from ledgerspark.operators import scoring
 
     ex = _second(spark, source_dir)
     features = scoring.holiday_features(ex.loan_holiday, ex.deal_info)
-    model = scoring.train_early_finish(features)
+    even = F.col("deal_rk") % 2 == 0
+    training = features.where(even & F.col("label").isNotNull())
+    model = scoring.train_early_finish(training)
     wh = Warehouse.fresh(spark, "holiday_early_finish_model")
     model_path = f"{wh.root}/models/holiday_early_finish/{wh.run_id}"
     model.write().save(model_path)
-    rows = features.where(F.col("label").isNotNull()).count()
+    rows = training.count()
     wh.replace(MODEL_INFO, spark.createDataFrame([(model_path, rows, dt.datetime.now().isoformat())], MODEL_INFO.schema))
-    return scoring.score_early_finish(model, features)
+    return scoring.score_early_finish(model, features.where(~even))

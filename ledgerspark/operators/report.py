@@ -171,3 +171,23 @@ def report_copy_diff(report: DataFrame, copy: DataFrame) -> DataFrame:
         "from_date", "to_date", "ledger_account",
         F.abs(F.col("_r") - F.col("_c")).cast("bigint").alias("surplus"),
     )
+
+
+AMOUNTS = [f"{item}_{part}" for item in ("balance_in", "turn_deb", "turn_cre", "balance_out") for part in ("rub", "val", "total")]
+
+
+def form_101_difference(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per ledger account of either report: the later amounts minus the earlier ones, a missing line counting as 0.
+
+    ``present_in`` says which report has the account: 'both', 'earlier' or 'later'. Each line enters once with a
+    sign, so one grouped sum replaces an outer join.
+    """
+    signed = [
+        rep.select("ledger_account", F.lit(sign).alias("_sign"), *[(F.col(a) * sign).alias(a) for a in AMOUNTS])
+        for rep, sign in ((earlier, -1), (later, 1))
+    ]
+    found = F.sum("_sign")
+    return signed[0].unionByName(signed[1]).groupBy("ledger_account").agg(
+        F.when(found == 0, "both").when(found < 0, "earlier").otherwise("later").alias("present_in"),
+        *[F.coalesce(F.sum(a), F.lit(0)).cast("decimal(23,8)").alias(f"{a}_diff") for a in AMOUNTS],
+    )

@@ -127,8 +127,12 @@ def recompute_from(
     start: dt.date,
     end: dt.date,
 ) -> None:
-    """Rewrite turnover of the changed days in [start, end], then balances from the earliest of them."""
-    days = sorted(d for d in set(changed_days) if start <= d <= end)
+    """Rewrite turnover of the changed days in [start, end], then balances from the earliest of them.
+
+    Days after the last complete one of the balance mart count as changed, so a mart that ended early is filled up.
+    """
+    missing = days_between(last_complete_day(wh, accounts, start, end) + dt.timedelta(days=1), end)
+    days = sorted(d for d in {*changed_days, *missing} if start <= d <= end)
     if not days:
         return
     turnover = account_turnover(postings.where(F.col("oper_date").isin(*[F.lit(d) for d in days])), accounts, rates,

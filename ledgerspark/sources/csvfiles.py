@@ -8,12 +8,17 @@ stores every row or, when any field fails to parse, none.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType
 
 DATE_FORMAT = "yyyy-MM-dd"
+#: Accepted in text extracts, in this order.
+DATE_FORMATS = (DATE_FORMAT, "dd.MM.yyyy")
+#: Columns that a delivered text file need not have: when a row reached the extract, and its line in the file.
+OPTIONAL = ("load_ts", "line_no")
 
 
 def _cp1252_translation() -> tuple[str, str]:
@@ -36,38 +41,61 @@ def _is_cp1252(encoding: str) -> bool:
     return encoding.lower().replace("-", "").replace("_", "") in {"cp1252", "windows1252"}
 
 
-def _typed(col: Column, dtype: DataType) -> Column:
+def _typed(col: Column, dtype: DataType, date_formats: Sequence[str] = (DATE_FORMAT,)) -> Column:
     if isinstance(dtype, StringType):
         return col
     if isinstance(dtype, DateType):
-        return F.try_to_date(col, DATE_FORMAT)
+        return F.coalesce(*[F.try_to_date(col, f) for f in date_formats])
     return col.try_cast(dtype)
 
 
+def _typed_or_fail(col: Column, field: StructField, path: str, date_formats: Sequence[str]) -> Column:
+    """The typed value; reading a non-empty text that does not parse fails with the column and the text."""
+    if isinstance(field.dataType, StringType):
+        return col
+    message = F.concat(F.lit(f"{path}: {field.name} holds no {field.dataType.simpleString()}: "), col)
+    typed = _typed(col, field.dataType, date_formats)
+    return F.when(col.isNotNull() & typed.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(typed)
+
+
+def _line_order() -> Column:
+    """A number that grows with a row's place in its file, from the start of its split and its place in the task."""
+    split = F.shiftright(F.col("_metadata.file_block_start"), 16)
+    return F.shiftleft(split, 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+
+
 def read_delimited_by_header(
-    spark: SparkSession, path: str, schema: StructType, *, sep: str = ";", encoding: str = "UTF-8"
+    spark: SparkSession, path: str, schema: StructType, *, sep: str = ";", encoding: str = "UTF-8",
+    date_formats: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Read a delimited file with a header, binding columns by lower-cased header name.
 
-    Empty fields are NULL; text is kept untrimmed. cp1252 files are read as
+    Empty fields are NULL; text is kept untrimmed. A field that does not parse as its column's type fails the
+    read, so no value is lost. ``date_formats`` names the formats of single columns; the others take DATE_FORMATS.
+    A file without ``load_ts`` gets NULL there, and one without ``line_no`` numbers that follow the order of its lines. cp1252 files are read as
     ISO-8859-1 and re-mapped, which needs no legacy charset setting.
     """
     read_as = "ISO-8859-1" if _is_cp1252(encoding) else encoding
     df = (
         spark.read.option("header", True).option("sep", sep).option("encoding", read_as)
+        .option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST").csv(path)
     )
     lowered = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in lowered]
+    missing = [f.name for f in schema.fields if f.name.lower() not in lowered and f.name not in OPTIONAL]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
     cols = []
     for f in schema.fields:
+        if f.name.lower() not in lowered:
+            absent = _line_order() if f.name == "line_no" else F.lit(None)
+            cols.append(absent.cast(f.dataType).alias(f.name))
+            continue
         c = F.col(f"`{lowered[f.name.lower()]}`")
         if _is_cp1252(encoding):
             c = decode_cp1252(c)
-        cols.append(_typed(c, f.dataType).alias(f.name))
+        cols.append(_typed_or_fail(c, f, path, (date_formats or {}).get(f.name, DATE_FORMATS)).alias(f.name))
     return df.select(*cols)
 
 
@@ -113,8 +141,11 @@ def as_text(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, DateType):
             c = F.date_format(c, DATE_FORMAT)
-        elif isinstance(f.dataType, DecimalType):
-            c = c.cast("string")
+        elif isinstance(f.dataType, DecimalType) and f.dataType.scale:
+            # Without ANSI mode a cast writes amounts near 0 with an exponent.
+            digits = (F.abs(c) * 10 ** f.dataType.scale).cast("decimal(38,0)").cast("string")
+            small = F.concat(F.when(c < 0, "-").otherwise(""), F.lit("0."), F.lpad(digits, f.dataType.scale, "0"))
+            c = F.when(F.abs(c) < 1, small).otherwise(c.cast("string"))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))

@@ -46,7 +46,8 @@ AUDIT = TableSpec(
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for tables and staging: the session's checkpoint directory.
 
-    Falls back to ``spark.sql.warehouse.dir`` when no checkpoint directory is set.
+    Without one, a local session uses ``spark.sql.warehouse.dir``; on a cluster that folder may be on one
+    machine only, so a missing setting is an error there.
     """
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -176,7 +179,7 @@ class Warehouse:
         aggregate over it (at most one row per requested slice) tells which
         slices have rows and how many, and the table then takes the staged
         rows by dynamic partition overwrite. Returns the rows written, the
-        slices requested and left empty, and ``per_slice``: {slice: rows}.
+        slices requested and left empty, and ``per_slice``: {slice: rows}, 0 for an empty one.
         """
         cols = list(spec.partition_by)
         wanted = list(slices)
@@ -208,7 +211,8 @@ class Warehouse:
         for w in missing:
             empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
         _remove(self.spark, staging)
-        return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": len(missing), "per_slice": per_slice}
+        return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": len(missing), 
+                "per_slice": {w: per_slice.get(w, 0) for w in wanted}}
 
     # ---- audit -------------------------------------------------------------
 
@@ -217,7 +221,7 @@ class Warehouse:
         self.append(AUDIT, self.spark.createDataFrame(row, AUDIT.schema), count=False)
 
     def audit_slices(self, job: str, per_slice: dict) -> None:
-        """Append one audit row per written slice with its row count."""
+        """Append one audit row per requested slice with its row count, 0 included."""
         now = dt.datetime.now()
         rows = [(now, self.run_id, job, "rows", f"{job} {k}", n) for k, n in sorted(per_slice.items())]
         if rows:

@@ -151,11 +151,10 @@ def test_sample_is_reproducible_and_binomial(spark, sf_medium):
     assert abs(k - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
 
 
-def test_holiday_scores_cover_every_holiday(spark, sf_small):
-    scores = jobs.holiday_early_finish_model(spark, sf_small)
-    rows = scores.collect()
-    assert len(rows) == Extracts(spark, sf_small).loan_holiday.count()
-    assert all(0.0 <= r.p_finish <= 1.0 for r in rows)
+def test_holiday_scores_cover_the_holidays_not_learned_from(spark, sf_small):
+    rows = jobs.holiday_early_finish_model(spark, sf_small).collect()
+    assert len(rows) == Extracts(spark, sf_small).loan_holiday.where("deal_rk % 2 = 1").count()
+    assert all(0.0 <= r.p_finish <= 1.0 and r.deal_rk % 2 == 1 for r in rows)
 
 
 def test_holiday_model_beats_base_rate_on_held_out_deals(spark, sf_medium):
