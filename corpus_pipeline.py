@@ -18,6 +18,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set lang to the language found; documents without any text in a known language go."""
+    jobs.prepare(spark)
     model = language_id.learn_languages(docs)
     found = docs.withColumn("found", language_id.identify(model, F.col("text")))
     return found.filter(F.col("found.lang") != language_id.UNDETERMINED).withColumn("lang", F.col("found.lang")).select(*COLUMNS)
@@ -25,17 +26,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that many documents share."""
+    jobs.prepare(spark)
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
+    jobs.prepare(spark)
     groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_distance=3)
     return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights; a document used twice comes back as two rows."""
+    jobs.prepare(spark)
     sized = docs.select("doc_id", source_mix.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
     taken, _ = source_mix.mix(sized, jobs.SOURCE_WEIGHTS)
     used = taken.filter("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
@@ -44,6 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text."""
+    jobs.prepare(spark)
     return docs.withColumn("pieces", piece_coder.encode(jobs.piece_model(), F.col("text"))).withColumn("n_pieces", F.size("pieces"))
 
 
@@ -58,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`; each stage's result is written to the shared checkpoint folder."""
-    folder = f"{jobs.checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{jobs.prepare(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for n, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{n}")

@@ -18,17 +18,25 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
+TEXTS_PER_BATCH = 500
+BYTES_PER_BATCH = 1 << 23
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, on which the operators rely; set from the warehouse root where it is not set."""
+def prepare(spark: SparkSession) -> str:
+    """Set a session up for long texts, and return its shared checkpoint folder, on which the operators rely.
+
+    The folder is set from the warehouse root where it is not set. Texts go to the Python workers in small batches: a worker
+    holds a batch several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    checkpoint_dir(spark)
+    prepare(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
