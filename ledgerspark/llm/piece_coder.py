@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: An unknown character scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Chunks whose ids a worker remembers.
+#: A worker remembers the ids of at most twice so many chunks.
 REMEMBERED = 1 << 18
 
 
@@ -47,6 +47,7 @@ class PieceCoder:
             self.out[i] = bytes([value])
         self.chunks = self._chunk_pattern(self.scores)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _chunk_pattern(pieces: dict[str, float]) -> re.Pattern[str]:
@@ -87,15 +88,15 @@ class PieceCoder:
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        known, parts = self.known, []
+        parts = []
         for chunk in self.chunks.findall(" " + text):
-            ids = known.get(chunk)
+            ids = self.known.get(chunk)
             if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = np.array(self.best_pieces(chunk), np.int32).tobytes()
+                ids = self.older.get(chunk) or np.array(self.best_pieces(chunk), np.int32).tobytes()
+                if len(self.known) >= REMEMBERED:  # chunks that are met again move on, the others are forgotten
+                    self.known, self.older = {}, self.known
                 if len(chunk) < 100:
-                    known[chunk] = ids
+                    self.known[chunk] = ids
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
