@@ -446,22 +446,42 @@ def top_turnover_accounts(spark: SparkSession, source_dir: str, k: int = 10) ->
     return analytics.top_turnover_accounts(turnover.account_turnover(t.postings, t.accounts, t.rates), k)
 
 
-def _balances_with_versions(t: SimpleNamespace) -> tuple[DataFrame, DataFrame]:
-    start, end = MARTS_START, _last_oper_date(t)
-    seed, turn = _rolled(t, start, end)
-    rolled = balances.balance_range(seed, turn, t.accounts, start, end)
-    versions = acc.version_days(t.accounts, start, end, ["account_number", "currency_code"])
-    return rolled, versions
+def _balances_with(t: SimpleNamespace, end: dt.date, carry: list[str]) -> DataFrame:
+    """Daily balances up to ``end`` with columns of the account version in force."""
+    seed, turn = _rolled(t, MARTS_START, end)
+    return balances.roll_balances(seed, turn, t.accounts, MARTS_START, end, carry=carry)
 
 
 def ledger_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rouble balances per ledger prefix, local and foreign-currency accounts apart."""
-    return analytics.ledger_daily_balances(*_balances_with_versions(inputs(spark, source_dir)))
+    t = inputs(spark, source_dir)
+    return analytics.ledger_daily_balances(_balances_with(t, _last_oper_date(t), ["account_number", "currency_code"]))
 
 
 def currency_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily open position per currency code, in the currency and in roubles."""
-    return analytics.currency_positions(*_balances_with_versions(inputs(spark, source_dir)))
+    t = inputs(spark, source_dir)
+    return analytics.currency_positions(_balances_with(t, _last_oper_date(t), ["currency_code"]))
+
+
+def currency_revaluation(spark: SparkSession, source_dir: str, on_date: dt.date = dt.date(2018, 3, 31)) -> DataFrame:
+    """Gain or loss of each foreign-currency balance when valued at the closing day's rate."""
+    t = inputs(spark, source_dir)
+    return balances.revalued(_balances_with(t, on_date, ["currency_rk", "currency_code"]), t.rates, on_date)
+
+
+def balance_history_backfill(
+    spark: SparkSession, source_dir: str, start: dt.date = MARTS_START, end: dt.date = dt.date(2018, 1, 31),
+    snapshot_date: dt.date = dt.date(2018, 2, 28),
+) -> DataFrame:
+    """Balance mart of a past month, rebuilt from a later snapshot by rolling backwards through the turnover."""
+    t = inputs(spark, source_dir)
+    snapshot = balances.opening_balance(cleaning.stored_balance_snapshot(t.raw.ft_balance_next_f), t.rates, snapshot_date)
+    turn = turnover.account_turnover(t.postings, t.accounts, t.rates, start, snapshot_date)
+    wh = Warehouse.fresh(spark, "balance_history_backfill")
+    rolled = balances.balances_back(snapshot, turn, t.accounts, start, end, snapshot_date)
+    mart_plan.write_balance_days(wh, rolled, _range_days(start, end), "backfill")
+    return wh.read(BALANCE_MART)
 
 
 def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ row for yesterday) plus its signed turnover of the day, the sign coming from
 the side of the version valid on d. A day-by-day loop would need one job per
 day. Here the whole range is one plan:
 
-1. every account version is clipped to the range and expanded to the days it
-   is valid; the latest-starting version wins a day;
-2. turnover and seed rows are unioned in and the union is shuffled once, by
-   account; the per-day grouping and both windows reuse that partitioning;
+1. every account version is clipped to the range; turnover and seed rows are
+   unioned in as spans of one day, and the union is shuffled once, by account;
+2. behind the shuffle each span is expanded to its days, and the latest-starting
+   version wins a day; the per-day grouping and the windows reuse the partitioning;
 3. ``day - row_number()`` labels each unbroken run of valid days, and a running
    sum of signed turnover inside the run gives the balance. Only a run that
    starts on the first day of the range inherits the seed; any other run
@@ -21,13 +21,13 @@ never makes a large task: its postings were already reduced to daily sums.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.ledger import ACTIVE, PASSIVE, side_sign
 from ledgerspark.functions.money import MONEY, convert, one_rate, to_money, zero
-from ledgerspark.functions.temporal import clipped_days
 from ledgerspark.operators.rates import resolved_rates
 
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
@@ -60,79 +60,102 @@ def _value_snapshot(rows: DataFrame, rates: DataFrame, day: dt.date) -> DataFram
     )
 
 
-def roll_balances(
+def _signed_days(
     seed: DataFrame,
+    seed_day: dt.date,
     turnover: DataFrame,
     accounts: DataFrame,
     start: dt.date,
     end: dt.date,
-    *,
-    active: str = ACTIVE,
-    passive: str = PASSIVE,
+    active: str,
+    passive: str,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Balances for [start, end] with opening amounts and the day's turnover.
-
-    ``seed`` holds the balances of ``start - 1`` (account_rk, balance_out,
-    balance_out_rub; other columns ignored). ``turnover`` may hold several rows
-    per (on_date, account_rk); they are summed.
+    """One row per account and day of [start, end] on which a version with a known side is valid.
 
-    Output columns: on_date, account_rk, balance_out, balance_out_rub, sign,
-    debet_amount, credit_amount, debet_amount_rub, credit_amount_rub, opening,
-    opening_rub (the previous day's balance, NULL when there is none).
+    Holds the day's summed turnover, the sign and the ``carry`` columns of the
+    version in force, delta and delta_rub (the signed turnover), the seed's
+    amounts on ``seed_day``, and run, which is equal for days without a gap between them.
     """
-    empty_amounts = [F.lit(None).cast(MONEY).alias(c) for c in _AMOUNTS]
-    null_seed = [F.lit(None).cast(MONEY).alias("seed_out"), F.lit(None).cast(MONEY).alias("seed_rub"),
-                 F.lit(False).alias("seeded")]
-    version_rows = accounts.select(
-        "account_rk",
-        F.explode(clipped_days("data_actual_date", "data_actual_end_date", start, end)).alias("on_date"),
-        F.col("data_actual_date").alias("version_from"),
-        "char_type",
-        *empty_amounts,
-        *null_seed,
+    version = F.struct("char_type", *carry).alias("version")
+    no_version = F.lit(None).cast(accounts.select(version).schema["version"].dataType).alias("version")
+    no_start = F.lit(None).cast("date").alias("version_from")
+    no_amounts = [F.lit(None).cast(MONEY).alias(c) for c in _AMOUNTS]
+    no_seed = [F.lit(None).cast(MONEY).alias("seed_out"), F.lit(None).cast(MONEY).alias("seed_rub")]
+    first_day = F.greatest(F.col("data_actual_date"), F.lit(start))
+    last_day = F.least(F.col("data_actual_end_date"), F.lit(end))
+    dated = F.col("data_actual_date").isNotNull() & F.col("data_actual_end_date").isNotNull()
+    version_rows = accounts.where(dated & (first_day <= last_day)).select(
+        "account_rk", first_day.alias("first_day"), last_day.alias("last_day"),
+        F.col("data_actual_date").alias("version_from"), version, *no_amounts, *no_seed,
     )
     turnover_rows = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end))).select(
-        "account_rk", "on_date",
-        F.lit(None).cast("date").alias("version_from"), F.lit(None).cast("string").alias("char_type"),
-        *[to_money(c).alias(c) for c in _AMOUNTS],
-        *null_seed,
+        "account_rk", F.col("on_date").alias("first_day"), F.col("on_date").alias("last_day"),
+        no_start, no_version, *[to_money(c).alias(c) for c in _AMOUNTS], *no_seed,
     )
     seed_rows = seed.select(
-        "account_rk", F.lit(start).alias("on_date"),
-        F.lit(None).cast("date").alias("version_from"), F.lit(None).cast("string").alias("char_type"),
-        *empty_amounts,
+        "account_rk", F.lit(seed_day).alias("first_day"), F.lit(seed_day).alias("last_day"),
+        no_start, no_version, *no_amounts,
         to_money("balance_out").alias("seed_out"), to_money("balance_out_rub").alias("seed_rub"),
-        F.lit(True).alias("seeded"),
     )
     facts = version_rows.unionByName(turnover_rows).unionByName(seed_rows).repartition("account_rk")
+    daily = facts.withColumn("on_date", F.explode(F.sequence("first_day", "last_day")))
 
-    per_day = facts.groupBy("account_rk", "on_date").agg(
-        F.max_by("char_type", "version_from").alias("char_type"),
+    per_day = daily.groupBy("account_rk", "on_date").agg(
+        F.max_by("version", "version_from").alias("version"),
         *[F.coalesce(F.sum(c), zero()).cast(MONEY).alias(c) for c in _AMOUNTS],
-        F.max("seeded").alias("seeded"),
         F.sum("seed_out").alias("seed_out"),
         F.sum("seed_rub").alias("seed_rub"),
     )
-    days = per_day.withColumn("sign", side_sign("char_type", active, passive)).where(F.col("sign").isNotNull())
-
+    days = per_day.select(
+        "account_rk", "on_date", side_sign("version.char_type", active, passive).alias("sign"),
+        *[F.col("version")[c].alias(c) for c in carry], *_AMOUNTS, "seed_out", "seed_rub",
+    ).where(F.col("sign").isNotNull())
     by_account = Window.partitionBy("account_rk").orderBy("on_date")
-    days = days.withColumn("run", F.date_sub(F.col("on_date"), F.row_number().over(by_account)))
+    return days.select(
+        "*",
+        F.date_sub(F.col("on_date"), F.row_number().over(by_account)).alias("run"),
+        (F.col("sign") * (F.col("debet_amount") - F.col("credit_amount"))).cast(MONEY).alias("delta"),
+        (F.col("sign") * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(MONEY).alias("delta_rub"),
+    )
+
+
+def roll_balances(
+    seed: DataFrame,
+    turnover: DataFrame,
+    accounts: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    *,
+    active: str = ACTIVE,
+    passive: str = PASSIVE,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Balances for [start, end] with opening amounts and the day's turnover.
+
+    ``seed`` holds the balances of ``start - 1`` (account_rk, balance_out,
+    balance_out_rub; other columns ignored). ``turnover`` may hold several rows
+    per (on_date, account_rk); they are summed.
+
+    Output columns: on_date, account_rk, balance_out, balance_out_rub, sign,
+    debet_amount, credit_amount, debet_amount_rub, credit_amount_rub, opening,
+    opening_rub (the previous day's balance, NULL when there is none), and the
+    ``carry`` columns of the account version in force that day.
+    """
+    days = _signed_days(seed, start, turnover, accounts, start, end, active, passive, carry)
     run_all = Window.partitionBy("account_rk", "run")
     run_so_far = run_all.orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    delta = (F.col("sign") * (F.col("debet_amount") - F.col("credit_amount"))).cast(MONEY)
-    delta_rub = (F.col("sign") * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(MONEY)
     first_day = F.min("on_date").over(run_all)
     inherits = first_day == F.lit(start)
     base = F.when(inherits, F.coalesce(F.max("seed_out").over(run_all), zero())).otherwise(zero())
     base_rub = F.when(inherits, F.coalesce(F.max("seed_rub").over(run_all), zero())).otherwise(zero())
 
     rolled = days.select(
-        "on_date", "account_rk", "sign", *_AMOUNTS, "seeded", "seed_out", "seed_rub",
+        "on_date", "account_rk", "sign", *carry, *_AMOUNTS, "seed_out", "seed_rub", "delta", "delta_rub",
         first_day.alias("run_start"),
-        delta.alias("delta"), delta_rub.alias("delta_rub"),
-        (base + F.sum(delta).over(run_so_far)).cast(MONEY).alias("balance_out"),
-        (base_rub + F.sum(delta_rub).over(run_so_far)).cast(MONEY).alias("balance_out_rub"),
+        (base + F.sum("delta").over(run_so_far)).cast(MONEY).alias("balance_out"),
+        (base_rub + F.sum("delta_rub").over(run_so_far)).cast(MONEY).alias("balance_out_rub"),
     )
     is_start = F.col("on_date") == F.lit(start)
     continues = F.col("run_start") < F.col("on_date")
@@ -142,6 +165,7 @@ def roll_balances(
         .when(continues, F.col("balance_out") - F.col("delta")).cast(MONEY).alias("opening"),
         F.when(is_start, F.col("seed_rub"))
         .when(continues, F.col("balance_out_rub") - F.col("delta_rub")).cast(MONEY).alias("opening_rub"),
+        *carry,
     )
 
 
@@ -171,3 +195,41 @@ def account_statement(
         "on_date", "account_rk", "opening", "debet_amount", "credit_amount",
         F.col("balance_out").alias("closing"),
     )
+
+
+def balances_back(
+    snapshot: DataFrame, turnover: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date, snapshot_day: dt.date,
+    *, active: str = ACTIVE, passive: str = PASSIVE,
+) -> DataFrame:
+    """Closing balances of [start, end], rolled backwards from the balances of a later day.
+
+    A day's balance is the one of the next day less that day's signed turnover.
+    ``snapshot`` holds the balances of ``snapshot_day``, like the seed of
+    :func:`roll_balances`. An account has rows back to the first day from which on
+    it always has a valid version, and none if its snapshot balance is NULL.
+    """
+    days = _signed_days(snapshot, snapshot_day, turnover, accounts, start, snapshot_day, active, passive)
+    run = Window.partitionBy("account_rk", "run")
+    later = run.orderBy("on_date").rowsBetween(1, Window.unboundedFollowing)
+
+    def back(seed: str, delta: str) -> Column:
+        return (F.max(seed).over(run) - F.coalesce(F.sum(delta).over(later), zero())).cast(MONEY)
+
+    rolled = days.select("on_date", "account_rk", back("seed_out", "delta").alias("balance_out"),
+                         back("seed_rub", "delta_rub").alias("balance_out_rub"))
+    return rolled.where(F.col("balance_out").isNotNull() & F.col("on_date").between(F.lit(start), F.lit(end)))
+
+
+def revalued(balances: DataFrame, rates: DataFrame, day: dt.date) -> DataFrame:
+    """Foreign-currency balances of ``day`` at that day's rate, and the difference to their book value.
+
+    ``balances`` comes from :func:`roll_balances` with currency_rk and currency_code carried. Without a rate the
+    new value is NULL.
+    """
+    foreign = balances.where((F.col("on_date") == F.lit(day)) & ~F.col("currency_code").isin("810", "643"))
+    day_rates = resolved_rates(rates, day, day).select("currency_rk", "rate")
+    value = convert(F.col("balance_out"), F.col("rate"))
+    return foreign.join(day_rates, "currency_rk", "left").select(
+        "account_rk", "currency_code", "balance_out", F.col("balance_out_rub").alias("book_rub"), "rate",
+        value.alias("revalued_rub"), (value - F.col("balance_out_rub")).cast(MONEY).alias("difference"),
+    )

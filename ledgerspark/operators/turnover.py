@@ -55,10 +55,15 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
+def posting_sides(postings: DataFrame) -> DataFrame:
+    """The day and account of both sides of each posting; amounts are not read."""
+    return postings.select("oper_date", F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk"))
+
+
 def posting_accounts(postings: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Distinct (on_date, account_rk) touched on either side of a posting."""
-    legs = posting_legs(in_range(postings, "oper_date", start, end))
-    return legs.select(F.col("oper_date").alias("on_date"), "account_rk").distinct()
+    sides = posting_sides(in_range(postings, "oper_date", start, end))
+    return sides.select(F.col("oper_date").alias("on_date"), "account_rk").distinct()
 
 
 def daily_sums(postings: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:

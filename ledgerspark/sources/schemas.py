@@ -41,6 +41,9 @@ EXTRACTS: dict[str, StructType] = {
     "ft_balance_f": _struct(
         ("on_date", DATE), ("account_rk", KEY), ("currency_rk", KEY), ("balance_out", DBL), ("line_no", KEY),
     ),
+    "ft_balance_next_f": _struct(
+        ("on_date", DATE), ("account_rk", KEY), ("currency_rk", KEY), ("balance_out", DBL), ("line_no", KEY),
+    ),
     "md_account_d": _struct(
         ("data_actual_date", DATE), ("data_actual_end_date", DATE), ("account_rk", KEY),
         ("account_number", STR), ("char_type", STR), ("currency_rk", KEY), ("currency_code", STR),
