@@ -27,6 +27,7 @@ from ledgerspark.operators import (
     cleaning,
     contracts,
     controls,
+    exposure,
     marts,
     repair,
     report,
@@ -48,7 +49,7 @@ from ledgerspark.sources.schemas import (
     TURNOVER_MART,
     TableSpec,
 )
-from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 SNAPSHOT_DAY = dt.date(2017, 12, 31)
 MARTS_START = dt.date(2018, 1, 1)
@@ -272,6 +273,15 @@ def month_marts(spark: SparkSession, source_dir: str) -> DataFrame:
                                  dt.date(2018, 1, 31))
 
 
+def mart_run_log(spark: SparkSession, source_dir: str, start: dt.date = MARTS_START,
+                 end: dt.date = dt.date(2018, 4, 30)) -> DataFrame:
+    """Fills both marts for a range that may outlast the postings; returns the rows of each computed day."""
+    t = inputs(spark, source_dir)
+    wh = Warehouse.fresh(spark, "mart_run_log")
+    mart_plan.month_marts(wh, t.postings, t.snapshot, t.accounts, t.rates, start, end)
+    return mart_plan.mart_run_log(wh)
+
+
 # ---- Form 101 -------------------------------------------------------------------
 
 
@@ -446,6 +456,12 @@ def top_turnover_accounts(spark: SparkSession, source_dir: str, k: int = 10) ->
     return analytics.top_turnover_accounts(turnover.account_turnover(t.postings, t.accounts, t.rates), k)
 
 
+def ledger_turnover_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rouble turnover between each debited and each credited ledger account."""
+    t = inputs(spark, source_dir)
+    return turnover.ledger_turnover_matrix(t.postings, t.accounts, t.rates)
+
+
 def _balances_with(t: SimpleNamespace, end: dt.date, carry: list[str]) -> DataFrame:
     """Daily balances up to ``end`` with columns of the account version in force."""
     seed, turn = _rolled(t, MARTS_START, end)
@@ -568,6 +584,12 @@ def holidays_without_deal_version(spark: SparkSession, source_dir: str) -> DataF
     return marts.holidays_without_deal_version(ex.loan_holiday, ex.deal_info)
 
 
+def connected_borrower_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients linked through shared accounts, with the deals and total sum of their group."""
+    ensure_checkpoint_dir(spark)
+    return exposure.connected_borrower_exposure(_second(spark, source_dir).deal_info)
+
+
 def currency_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currency codes with several dictionary rows, and the accounts they multiply."""
     ex = _second(spark, source_dir)

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.ledger import ledger_prefix
 from ledgerspark.functions.money import convert, money_sum, one_rate, zero
 from ledgerspark.operators.accounts import version_for_day
 from ledgerspark.operators.rates import rates_by_day, resolved_rates
@@ -161,3 +162,29 @@ def account_turnover_compat(
     all_rates = rates_by_day(rates, start, end).select("currency_rk", "on_date", "rate", F.lit(True).alias("_hit"))
     joined = sums.join(versions, "account_rk", "left").join(all_rates, ["currency_rk", "on_date"], "left")
     return convert_turnover(joined)
+
+
+def ledger_turnover_matrix(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Postings and rouble amounts per month, debited ledger account and credited ledger account.
+
+    Both sides take the account version and rate that :func:`account_turnover` uses that day. Amounts are converted posting
+    by posting, so the two sides can differ. The joins use day and account, which spreads a busy account over its days.
+    """
+    start, end = _bounds(postings, None, None)
+    versions = version_for_day(posting_accounts(postings), accounts, ["account_number", "currency_rk"])
+    if start is None:
+        versions = versions.withColumn("rate", F.lit(None).cast("decimal(14,8)"))
+    else:
+        day_rates = resolved_rates(rates, start, end).select("currency_rk", "on_date", "rate")
+        versions = versions.join(day_rates, ["currency_rk", "on_date"], "left")
+    joined = postings
+    for side in ("debet", "credit"):
+        valued = versions.select(
+            F.col("on_date").alias("oper_date"), F.col("account_rk").alias(f"{side}_account_rk"),
+            ledger_prefix("account_number").alias(f"{side}_ledger"), F.coalesce("rate", one_rate()).alias(f"{side}_rate"),
+        )
+        joined = joined.join(valued, ["oper_date", f"{side}_account_rk"], "left")
+    return joined.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
+        F.count(F.lit(1)).alias("postings"),
+        *[F.coalesce(money_sum(convert(F.col(f"{s}_amount"), F.col(f"{s}_rate"))), zero()).alias(f"{s}_rub") for s in ("debet", "credit")],
+    )

@@ -30,13 +30,13 @@ def write_turnover_days(wh: Warehouse, turnover: DataFrame, days: list[dt.date],
     """Replace the given days of the turnover mart; days without rows end empty."""
     if not days:
         return
-    wh.audit_slices(job, wh.replace_slices(TURNOVER_MART, turnover, days)["per_slice"])
+    wh.audit_slices(job, TURNOVER_MART, wh.replace_slices(TURNOVER_MART, turnover, days)["per_slice"])
 
 
 def write_balance_days(wh: Warehouse, balances: DataFrame, days: list[dt.date], job: str = "balances") -> None:
     if not days:
         return
-    wh.audit_slices(job, wh.replace_slices(BALANCE_MART, balances, days)["per_slice"])
+    wh.audit_slices(job, BALANCE_MART, wh.replace_slices(BALANCE_MART, balances, days)["per_slice"])
 
 
 def stored_turnover(wh: Warehouse) -> DataFrame:
@@ -74,6 +74,30 @@ def month_marts(
     return stored_balances(wh).where(F.col("on_date").between(F.lit(seed_day), F.lit(end)))
 
 
+def mart_run_log(wh: Warehouse) -> DataFrame:
+    """Rows of each mart and day that this run computed, days without rows included, from the audit log.
+
+    A day computed more than once counts with its last result.
+    """
+    mart = F.when(F.col("table_name") == TURNOVER_MART.name, "account_turnover").when(F.col("table_name") == BALANCE_MART.name, "account_balance")
+    logged = wh.audit_log().where((F.col("run_id") == wh.run_id) & (F.col("event") == "rows") & mart.isNotNull())
+    days = logged.groupBy(mart.alias("mart"), F.to_date("slice").alias("on_date"))
+    return days.agg(F.max_by("rows", "time_point").alias("row_count"))
+
+
+def reseed_balances(
+    wh: Warehouse, snapshot: DataFrame, accounts: DataFrame, rates: DataFrame, snapshot_day: dt.date, end: dt.date
+) -> None:
+    """Replace the balances of ``snapshot_day`` by a newer snapshot and roll the days after it, up to ``end``, forward from it.
+
+    Earlier days stay as they are. The stored turnover is used, so it must reach to ``end``.
+    """
+    write_balance_days(wh, opening_balance(snapshot, rates, snapshot_day), [snapshot_day], "reseed")
+    first = snapshot_day + dt.timedelta(days=1)
+    rolled = balance_range(balances_on(wh, snapshot_day), stored_turnover(wh), accounts, first, end)
+    write_balance_days(wh, rolled, days_between(first, end), "reseed")
+
+
 def last_complete_day(wh: Warehouse, accounts: DataFrame, start: dt.date, end: dt.date) -> dt.date:
     """The last day k in [start, end] such that every day of [start, k] holds all its balance rows.
 

@@ -8,6 +8,7 @@ import validates the whole file before appending it to the copy table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ledgerspark.sources.schemas import (
     EXCHANGE_RATES,
     FORM_101,
     FORM_101_COPY,
+    FORM_101_REISSUED,
     LEDGER_DIRECTORY,
     POSTINGS,
     TableSpec,
@@ -52,6 +54,23 @@ def fill_form_101(wh: Warehouse, report_date: dt.date) -> DataFrame:
     return write_report(wh, report, report_date)
 
 
+def reissue_reports(wh: Warehouse, accounts: DataFrame, directory: DataFrame, report_dates: Sequence[dt.date]) -> DataFrame:
+    """Recompute published periods from the current marts and store those that changed.
+
+    Returns the new version of each changed line. They are kept in a table of their own, since the report table then holds
+    the corrected lines. A period without changes is not rewritten.
+    """
+    wh.ensure(FORM_101_REISSUED)
+    for report_date in report_dates:
+        published = stored_period(wh, *report_period(report_date)).select(*FORM_101.columns)
+        current = form_101(accounts, directory, stored_balances(wh), stored_turnover(wh), report_date).select(*FORM_101.columns)
+        changed = wh.append(FORM_101_REISSUED, current.exceptAll(published))
+        if changed or not published.exceptAll(current).isEmpty():
+            write_report(wh, current, report_date, "reissue")
+        wh.audit("reissue", "changed", str(report_date), changed)
+    return wh.read(FORM_101_REISSUED)
+
+
 def export_report(wh: Warehouse, report: DataFrame, path: str) -> str:
     """Write report rows to one ';'-separated UTF-8 file with a header and CRLF line ends."""
     wh.audit("export_f101", "start", path)

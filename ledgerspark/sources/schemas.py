@@ -174,6 +174,7 @@ FORM_101 = TableSpec(
     partition_by=("from_date", "to_date"),
 )
 FORM_101_COPY = TableSpec("dm", "dm_f101_round_f_v2", FORM_101.schema)
+FORM_101_REISSUED = TableSpec("dm", "dm_f101_round_f_reissued", FORM_101.schema)
 FORM_101_MEASURES = tuple(_F101_MEASURES)
 
 DICT_CURRENCY = TableSpec("dm", "dict_currency", EXTRACTS["dict_currency"])

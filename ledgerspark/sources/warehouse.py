@@ -11,8 +11,9 @@ Two layouts, both plain Parquet written by Spark:
 * **Sliced tables** (daily marts partitioned by ``on_date``, the report
   partitioned by period). A slice rewrite uses dynamic partition overwrite:
   Spark stages the new files and swaps only the slices present in the result.
-  Requested slices with no rows are then overwritten with an empty file, so a
-  day that lost all its postings really ends empty.
+  Requested slices that got no rows but still hold old ones are then
+  overwritten with an empty file, so a day that lost all its postings really
+  ends empty.
 
 One writer per table is assumed. All paths sit under a root on shared storage,
 normally taken from the session's ``spark.checkpoint.dir``.
@@ -39,6 +40,8 @@ AUDIT = TableSpec(
         StructField("event", StringType(), True),
         StructField("message", StringType(), True),
         StructField("rows", LongType(), True),
+        StructField("table_name", StringType(), True),
+        StructField("slice", StringType(), True),
     ]),
 )
 
@@ -60,6 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for DataFrame checkpoints, set under the shared folder where the session has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,12 +93,6 @@ def _slice_dir(columns: Sequence[str], value) -> str:
     return "/".join(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}" for c, v in zip(columns, values))
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 class Warehouse:
     """Tables of one warehouse root, addressed by :class:`TableSpec`."""
 
@@ -174,12 +178,10 @@ class Warehouse:
     def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable) -> dict:
         """Replace the given slices (partition values) with the rows of ``df`` in them.
 
-        Rows outside the slices are ignored; slices without rows end empty.
-        The rows are computed once into a staging folder of this run; one small
-        aggregate over it (at most one row per requested slice) tells which
-        slices have rows and how many, and the table then takes the staged
-        rows by dynamic partition overwrite. Returns the rows written, the
-        slices requested and left empty, and ``per_slice``: {slice: rows}, 0 for an empty one.
+        Rows outside the slices are ignored; slices without rows end empty. ``df`` may read other slices of the table.
+        Spark swaps the slices that got rows when its job commits. A slice whose files are still there afterwards got
+        none, and is then cleared. Returns the rows written, the slices requested, how many of them are empty, and
+        ``per_slice``: {slice: rows}, 0 for an empty one.
         """
         cols = list(spec.partition_by)
         wanted = list(slices)
@@ -194,36 +196,39 @@ class Warehouse:
                 cond = cond | one
         else:
             cond = F.col(cols[0]).isin(*[F.lit(w) for w in wanted])
-        staging = f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
+        before = self._slice_files(spec)
         # rebalance: AQE sizes the files of each slice and splits a hot slice over several tasks
-        df.select(*spec.columns).where(cond).hint("rebalance", *cols).write.partitionBy(*cols).parquet(staging)
-        staged = self.spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
-        per_slice = {
-            (tuple(r[c] for c in cols) if len(cols) > 1 else r[cols[0]]): r["rows"]
-            for r in staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()
-        }
-        if per_slice:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*cols).parquet(self.path(spec)))
-        data_schema = StructType([f for f in spec.schema.fields if f.name not in cols])
-        empty = self.spark.createDataFrame([], data_schema)
-        missing = [w for w in wanted if w not in per_slice]
-        for w in missing:
-            empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{_slice_dir(cols, w)}")
-        _remove(self.spark, staging)
-        return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": len(missing), 
-                "per_slice": {w: per_slice.get(w, 0) for w in wanted}}
+        (df.select(*spec.columns).where(cond).hint("rebalance", *cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(self.path(spec)))
+        after = self._slice_files(spec)
+        empty = self.spark.createDataFrame([], StructType([f for f in spec.schema.fields if f.name not in cols]))
+        for folder in {_slice_dir(cols, w) for w in wanted}:
+            if before.get(folder, set()) & after.get(folder, set()):
+                empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{folder}")
+        counts = self.read(spec).where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()
+        found = {(tuple(r[c] for c in cols) if len(cols) > 1 else r[cols[0]]): r["rows"] for r in counts}
+        per_slice = {w: found.get(w, 0) for w in wanted}
+        return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": list(per_slice.values()).count(0),
+                "per_slice": per_slice}
+
+    def _slice_files(self, spec: TableSpec) -> dict[str, set[str]]:
+        """The names of the files in each slice's folder."""
+        found: dict[str, set[str]] = {}
+        for file in self.read(spec).inputFiles() if self.exists(spec) else ():
+            *_, name = parts = file.split("/")
+            found.setdefault("/".join(parts[-1 - len(spec.partition_by):-1]), set()).add(name)
+        return found
 
     # ---- audit -------------------------------------------------------------
 
     def audit(self, job: str, event: str, message: str = "", rows: int | None = None) -> None:
-        row = [(dt.datetime.now(), self.run_id, job, event, message, rows)]
+        row = [(dt.datetime.now(), self.run_id, job, event, message, rows, None, None)]
         self.append(AUDIT, self.spark.createDataFrame(row, AUDIT.schema), count=False)
 
-    def audit_slices(self, job: str, per_slice: dict) -> None:
+    def audit_slices(self, job: str, spec: TableSpec, per_slice: dict) -> None:
         """Append one audit row per requested slice with its row count, 0 included."""
         now = dt.datetime.now()
-        rows = [(now, self.run_id, job, "rows", f"{job} {k}", n) for k, n in sorted(per_slice.items())]
+        rows = [(now, self.run_id, job, "rows", f"{job} {k}", n, spec.name, str(k)) for k, n in sorted(per_slice.items())]
         if rows:
             self.append(AUDIT, self.spark.createDataFrame(rows, AUDIT.schema), count=False)
 
