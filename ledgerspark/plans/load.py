@@ -8,19 +8,25 @@ readable, and a second run over the same extracts changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning
 from ledgerspark.operators.contracts import check_account_contract
 from ledgerspark.operators.merge import upsert_rows
-from ledgerspark.sources.extracts import Extracts
-from ledgerspark.sources.schemas import ACCOUNTS, DETAIL_TABLES, KEY, POSTINGS, STR, TableSpec, _struct
+from ledgerspark.sources.csvfiles import read_with_reasons
+from ledgerspark.sources.extracts import TEXT_ENCODINGS, Extracts, extract_path
+from ledgerspark.sources.schemas import ACCOUNTS, DETAIL_TABLES, EXTRACTS, KEY, POSTINGS, STR, TableSpec, _struct
 from ledgerspark.sources.warehouse import Warehouse
 
 ACCOUNT_QUARANTINE = TableSpec(
     "logs", "md_account_d_rejects", _struct(("line_no", KEY), ("account_rk", KEY), ("rule", STR))
 )
 
+REJECTED_LINES = TableSpec("logs", "rejected_lines", _struct(("table_name", STR), ("reason", STR), ("fields", STR)))
+
 LOAD_ORDER = ["ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate_d", "md_ledger_account_s", "ft_posting_f"]
 
 
@@ -57,7 +63,28 @@ def load_detail_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> Da
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The six detail tables as stored."""
-    return {name: wh.read(spec) for name, spec in DETAIL_TABLES.items()}
+def load_text_extracts(
+    spark: SparkSession, folder: str, wh: Warehouse, date_formats: Mapping[str, Mapping[str, Sequence[str]]] | None = None,
+) -> DataFrame:
+    """Load the six extracts from text files; unreadable rows go to a quarantine table and the others into the detail tables.
 
+    Files need no line numbers or load times: the last line of a key wins by its place in the file. ``date_formats`` gives the
+    date formats of columns by table. Returns the file's rows, the rejected ones and the stored ones of each table.
+    """
+    counts = []
+    wh.ensure(REJECTED_LINES)
+    for name in LOAD_ORDER:
+        spec, formats = DETAIL_TABLES[name], (date_formats or {}).get(name, {})
+        path, encoding = extract_path(folder, name, spark), TEXT_ENCODINGS.get(name, "UTF-8")
+        lines = read_with_reasons(spark, path, EXTRACTS[name], spec.key or spec.not_null, encoding=encoding, date_formats=formats)
+        bad = lines.where(F.col("reason").isNotNull()).select(F.lit(name).alias("table_name"), "reason", "fields")
+        rejected = wh.append(REJECTED_LINES, bad)
+        stored = cleaning.STORED[name](lines.where(F.col("reason").isNull()).drop("reason", "fields"))
+        if spec is POSTINGS:
+            rows = wh.replace(spec, stored)
+            total = rows + rejected
+        else:
+            rows, total = upsert(wh, spec, stored), lines.count()
+        wh.audit(f"load {name}", "end", f"{path}: {rejected} of {total} rows rejected", rows)
+        counts.append((name, total, rejected, rows))
+    return spark.createDataFrame(counts, "table_name string, file_rows bigint, rejected_rows bigint, row_count bigint")

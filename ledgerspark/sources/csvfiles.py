@@ -58,23 +58,29 @@ def _typed_or_fail(col: Column, field: StructField, path: str, date_formats: Seq
     return F.when(col.isNotNull() & typed.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(typed)
 
 
-def _line_order() -> Column:
-    """A number that grows with a row's place in its file, from the start of its split and its place in the task."""
-    split = F.shiftright(F.col("_metadata.file_block_start"), 16)
-    return F.shiftleft(split, 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+_SPLIT_BITS = 16
 
 
-def read_delimited_by_header(
-    spark: SparkSession, path: str, schema: StructType, *, sep: str = ";", encoding: str = "UTF-8",
-    date_formats: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Read a delimited file with a header, binding columns by lower-cased header name.
+def _line_order(spark: SparkSession, path: str) -> Column:
+    """A number that grows with a line's place in a file, or in a folder of part files read in the order of their names.
 
-    Empty fields are NULL; text is kept untrimmed. A field that does not parse as its column's type fails the
-    read, so no value is lost. ``date_formats`` names the formats of single columns; the others take DATE_FORMATS.
-    A file without ``load_ts`` gets NULL there, and one without ``line_no`` numbers that follow the order of its lines. cp1252 files are read as
-    ISO-8859-1 and re-mapped, which needs no legacy charset setting.
+    It holds the place of the line's split, counted over all files, and the line's place in its task.
     """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath().getName(), f.getLen()) for f in store.listStatus(folder) if f.isFile()) if store.exists(folder) else []
+    starts, at = [], 0
+    for name, size in files:
+        starts += [F.lit(name), F.lit(at).cast("long")]
+        at += (size >> _SPLIT_BITS) + 1
+    first = F.coalesce(F.create_map(*starts)[F.col("_metadata.file_name")], F.lit(0)) if len(files) > 1 else F.lit(0)
+    split = first + F.shiftright(F.col("_metadata.file_block_start"), _SPLIT_BITS)
+    return F.shiftleft(split.cast("long"), 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+
+
+def _bound_by_header(spark: SparkSession, path: str, schema: StructType, sep: str, encoding: str) -> tuple[DataFrame, dict[str, Column]]:
+    """The file's rows as text, and the column that holds each schema field; absent optional fields are already typed."""
     read_as = "ISO-8859-1" if _is_cp1252(encoding) else encoding
     df = (
         spark.read.option("header", True).option("sep", sep).option("encoding", read_as)
@@ -86,17 +92,57 @@ def read_delimited_by_header(
     missing = [f.name for f in schema.fields if f.name.lower() not in lowered and f.name not in OPTIONAL]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
-    cols = []
+    cols = {}
     for f in schema.fields:
-        if f.name.lower() not in lowered:
-            absent = _line_order() if f.name == "line_no" else F.lit(None)
-            cols.append(absent.cast(f.dataType).alias(f.name))
-            continue
-        c = F.col(f"`{lowered[f.name.lower()]}`")
-        if _is_cp1252(encoding):
-            c = decode_cp1252(c)
-        cols.append(_typed_or_fail(c, f, path, (date_formats or {}).get(f.name, DATE_FORMATS)).alias(f.name))
-    return df.select(*cols)
+        if f.name.lower() in lowered:
+            c = F.col(f"`{lowered[f.name.lower()]}`")
+            cols[f.name] = decode_cp1252(c) if _is_cp1252(encoding) else c
+        else:
+            cols[f.name] = (_line_order(spark, path) if f.name == "line_no" else F.lit(None)).cast(f.dataType)
+    return df, cols
+
+
+def read_delimited_by_header(
+    spark: SparkSession, path: str, schema: StructType, *, sep: str = ";", encoding: str = "UTF-8",
+    date_formats: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Read a delimited file with a header, binding columns by lower-cased header name.
+
+    Empty fields are NULL; text is kept untrimmed. A field that does not parse as its column's type fails the
+    read, so no value is lost. ``date_formats`` names the formats of single columns; the others take DATE_FORMATS.
+    A file without ``load_ts`` gets NULL there, and one without ``line_no`` numbers that follow the order of its lines.
+    cp1252 files are read as ISO-8859-1 and re-mapped, which needs no legacy charset setting.
+    """
+    df, cols = _bound_by_header(spark, path, schema, sep, encoding)
+    present = {c.lower() for c in df.columns}
+    formats = date_formats or {}
+    return df.select(*[
+        (_typed_or_fail(cols[f.name], f, path, formats.get(f.name, DATE_FORMATS)) if f.name in present else cols[f.name]).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def read_with_reasons(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str], *, sep: str = ";", encoding: str = "UTF-8",
+    date_formats: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Like :func:`read_delimited_by_header`, but unreadable rows come back with a reason instead of failing the read.
+
+    Adds ``reason``, NULL for a good row, else the fields that do not parse or are required and empty; and ``fields``, the
+    texts of a row with a reason as JSON.
+    """
+    df, cols = _bound_by_header(spark, path, schema, sep, encoding)
+    present, typed, faults = {c.lower() for c in df.columns}, [], []
+    for f in schema.fields:
+        value = _typed(cols[f.name], f.dataType, (date_formats or {}).get(f.name, DATE_FORMATS)) if f.name in present else cols[f.name]
+        typed.append(value.alias(f.name))
+        if f.name in present:
+            faults.append(F.when(cols[f.name].isNotNull() & value.isNull(), f"{f.name} holds no {f.dataType.simpleString()}"))
+        if f.name in required:
+            faults.append(F.when(cols[f.name].isNull(), f"{f.name} is empty"))
+    reason = F.concat_ws(", ", *faults)
+    texts = F.to_json(F.struct(*[cols[f.name].alias(f.name) for f in schema.fields if f.name in present]))
+    return df.select(*typed, F.when(reason != "", reason).alias("reason"), F.when(reason != "", texts).alias("fields"))
 
 
 class UnparseableFile(ValueError):

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from ledgerspark.sources.schemas import EXTRACTS
 
 
+#: Encodings of text extracts that are not in UTF-8.
+TEXT_ENCODINGS = {"md_currency_d": "windows-1252"}
+
+
 def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by case-insensitive name and cast each to its type."""
     lowered = {c.lower(): c for c in df.columns}
@@ -56,7 +60,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, *, encoding: s
     if path.endswith(".csv"):
         from ledgerspark.sources.csvfiles import read_delimited_by_header
 
-        enc = encoding or ("windows-1252" if name == "md_currency_d" else "UTF-8")
+        enc = encoding or TEXT_ENCODINGS.get(name, "UTF-8")
         return read_delimited_by_header(spark, path, schema, sep=";", encoding=enc)
     return bind_by_name(spark.read.parquet(path), schema)
 

@@ -150,6 +150,12 @@ LEDGER_DIRECTORY = TableSpec(
     key=("ledger_account", "start_date"), not_null=("ledger_account", "start_date"),
 )
 
+POSTING_FILE_ROWS = _struct(
+    ("file_name", STR), ("delivered_ts", TimestampNTZType()), ("oper_date", DATE), ("credit_account_rk", KEY),
+    ("debet_account_rk", KEY), ("credit_amount", DBL), ("debet_amount", DBL),
+)
+FILE_POSTINGS = TableSpec("ds", "posting_files", StructType([POSTING_FILE_ROWS["file_name"], *POSTINGS.schema.fields]))
+
 TURNOVER_MART = TableSpec(
     "dm", "dm_account_turnover_f",
     _struct(("on_date", DATE), ("account_rk", KEY), ("credit_amount", MONEY), ("credit_amount_rub", MONEY),
