@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exact_dedup, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
-from ledgerspark.sources.warehouse import shared_dir
+from ledgerspark.sources.warehouse import ensure_checkpoint_dir
 
 URL_RULES = (
     url_filter.Rule("block", "net"),
@@ -30,9 +30,7 @@ def prepare(spark: SparkSession) -> str:
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-    return spark.sparkContext.getCheckpointDir()
+    return ensure_checkpoint_dir(spark)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
