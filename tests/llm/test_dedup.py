@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 import xxhash
 
+from ledgerspark.operators import skew
 from ledgerspark.operators.components import smallest_linked
 from ledgerspark.llm.exact_dedup import mark_copies
 from ledgerspark.llm.line_dedup import drop_repeated_lines
 from ledgerspark.llm.perfect_hash import PerfectHash
 from ledgerspark.llm.simhash_dedup import Chains, fingerprint_of, near_duplicates
-from ledgerspark.llm import line_dedup, skew
+from ledgerspark.llm import line_dedup
 
 SPACE = "[\x20\x09-\x0d]"
 
