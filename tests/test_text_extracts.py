@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.operators.report import AMOUNTS
 from ledgerspark.plans import marts
-from ledgerspark.sources.csvfiles import as_text, read_delimited_by_header
+from ledgerspark.sources.csvfiles import as_text, read_delimited_by_header, read_with_reasons
 from ledgerspark.sources.extracts import read_extract
 from ledgerspark.sources.schemas import EXTRACTS
 from ledgerspark.sources.warehouse import Warehouse
@@ -29,6 +29,18 @@ def test_postings_and_snapshot_without_load_columns(spark, tmp_path):
     assert (row.currency_code, row.code_iso_char) == ("a\\", 'b"c')
 
 
+def test_lines_are_ordered_over_part_files(spark, tmp_path):
+    """Bad rows are made up: each part file ends with one that is no amount."""
+    folder = tmp_path / "ft_balance_f.csv"
+    folder.mkdir()
+    for part in range(3):
+        lines = "".join(f"2017-12-31;7;1;{100 * part + n}\n" for n in range(100)) + "2017-12-31;8;1;x\n"
+        (folder / f"part-{part}.csv").write_text("on_date;account_rk;currency_rk;balance_out\n" + lines)
+    rows = read_with_reasons(spark, str(folder), EXTRACTS["ft_balance_f"], ["account_rk"]).orderBy("line_no").collect()
+    assert [r.balance_out for r in rows if r.reason is None] == list(range(300))
+    assert [r.reason for r in rows if r.account_rk == 8] == ["balance_out holds no double"] * 3
+
+
 @pytest.mark.parametrize("field", ["2018/01/05;7;1;3", "2018-01-05;7;1;x"])
 def test_unreadable_value_is_reported(spark, tmp_path, field):
     (tmp_path / "b.csv").write_text(f"on_date;account_rk;currency_rk;balance_out\n{field}\n")
