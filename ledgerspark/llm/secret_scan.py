@@ -16,6 +16,8 @@ KINDS = ("assign", "access", "hex", "format")
 SAMPLE = 5000
 #: A learned span has at least so many characters.
 MIN_FORMAT_CHARS = 20
+#: Share of the ordinary strings held out that score no higher than the threshold. The others may be unlabelled credentials.
+QUANTILE = 0.95
 #: Confidence of the test that keeps two states apart.
 ALPHA = 0.05
 
@@ -124,14 +126,17 @@ class FormatScorer:
     """Tells credentials from ordinary strings by how much likelier their best credential format is."""
 
     def __init__(self, labelled: Sequence[tuple[str, str]]):
-        """`labelled` are (kind, string); the kind `format` marks ordinary strings. Every fifth of those sets the threshold."""
+        """`labelled` are (kind, string); the kind `format` marks ordinary strings. Every fifth of those sets the threshold,
+        which a few credentials among them do not lift.
+        """
         by_kind = {k: sorted({x for kind, x in labelled if kind == k}) for k in KINDS}
         ordinary = by_kind.pop("format")
         self.formats = [FormatAutomaton(x) for x in by_kind.values() if x]
         self.ordinary = FormatAutomaton([x for n, x in enumerate(ordinary) if n % 5]) if len(ordinary) > 1 else None
         self.threshold = 0.0
         if self.formats and self.ordinary:
-            self.threshold = max(0.5, *(self.margin(x) for x in ordinary[::5]))
+            margins = sorted(self.margin(x) for x in ordinary[::5])
+            self.threshold = max(0.5, margins[int(QUANTILE * (len(margins) - 1))])
 
     def margin(self, text: str) -> float:
         return max(x.score(text) for x in self.formats) - self.ordinary.score(text)
