@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -12,8 +14,11 @@ from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans with the same start are listed; the last is for spans that only an automaton finds.
 KINDS = ("assign", "access", "hex", "format")
-#: At most so many labelled strings are learned from.
+#: At most so many labelled credentials are learned from.
 SAMPLE = 5000
+#: At most so many ordinary strings are learned from, and of each the first characters up to this number.
+ORDINARY_SAMPLE = 5000
+ORDINARY_CHARS = 100
 #: A learned span has at least so many characters.
 MIN_FORMAT_CHARS = 20
 #: Share of the ordinary strings held out that score no higher than the threshold. The others may be unlabelled credentials.
@@ -24,6 +29,7 @@ ALPHA = 0.05
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % MIN_FORMAT_CHARS)
+_WORD = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
@@ -149,21 +155,36 @@ def _ordinary_runs(runs: Sequence[re.Match], spans: Sequence[tuple[Span, str]])
     return [r for r in runs if not any(s[0] < r.end() and r.start() < s[2] for s, _ in spans)]
 
 
-def learn_formats(documents: DataFrame, sample: int = SAMPLE) -> FormatScorer:
-    """Learn credential formats from the first `sample` labelled strings of documents that hold credentials."""
+def learn_formats(documents: DataFrame, sample: int = SAMPLE, ordinary_sample: int = ORDINARY_SAMPLE) -> FormatScorer:
+    """Learn credential formats from up to `sample` strings that the patterns find, and ordinary strings from all documents.
+
+    Ordinary are all long runs outside the patterns' spans, and the first longer word of each document without spans. The words
+    outweigh credentials that no pattern finds, where other long runs are rare. Both samples are the distinct strings with the
+    smallest hashes, so they depend on the texts only.
+    """
+    limits = {True: ordinary_sample, False: sample}
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[bool, set[tuple[int, str, str]]] = {True: set(), False: set()}
         for batch in batches:
-            found = []
             for text in batch["text"]:
                 runs = list(_RUN.finditer(text))
-                if spans := pattern_spans(text, runs):
-                    found += [(KINDS[s[1]], secret) for s, secret in spans]
-                    found += [("format", r[0]) for r in _ordinary_runs(runs, spans)]
-            yield pd.DataFrame(found, columns=["kind", "secret"])
-
-    rows = documents.select("text").dropna().mapInPandas(examples, "kind string, secret string").limit(sample)
-    return FormatScorer([(r.kind, r.secret) for r in rows.collect()])
+                spans = pattern_spans(text, runs)
+                held[False].update((zlib.crc32(secret.encode()), KINDS[s[1]], secret) for s, secret in spans)
+                ordinary = [r[0][:ORDINARY_CHARS] for r in _ordinary_runs(runs, spans)]
+                if not spans and (word := _WORD.search(text)):
+                    ordinary.append(word[0][:ORDINARY_CHARS])
+                held[True].update((zlib.crc32(x.encode()), "format", x) for x in ordinary)
+            for is_ordinary, limit in limits.items():
+                if len(held[is_ordinary]) > limit:
+                    held[is_ordinary] = set(heapq.nsmallest(limit, held[is_ordinary]))
+        yield pd.DataFrame([x for own in held.values() for x in own], columns=["place", "kind", "secret"])
+
+    found = documents.select("text").dropna().mapInPandas(examples, "place long, kind string, secret string").distinct().checkpoint()
+    rows = []
+    for is_ordinary, limit in limits.items():
+        rows += found.filter((F.col("kind") == "format") == is_ordinary).orderBy("place", "kind", "secret").limit(limit).collect()
+    return FormatScorer([(r.kind, r.secret) for r in rows])
 
 
 def find_secrets(scorer: FormatScorer, text: Column) -> Column:
