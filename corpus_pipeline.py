@@ -31,19 +31,29 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep one document of each group of near copies: one with the smallest doc_id, or any if all are null.
+
+    Documents are told apart by a row number, as doc_id may be null or repeated. The checkpoint fixes the numbers.
+    """
     jobs.prepare(spark)
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    rows = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).checkpoint()
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_distance=3)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; a document used twice comes back as two rows."""
+    """Repeat or leave out documents so that the sources meet their weights; a document used twice comes back as two rows.
+
+    A document without doc_id is chosen by its text.
+    """
     jobs.prepare(spark)
-    sized = docs.select("doc_id", source_mix.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
-    taken, _ = source_mix.mix(sized, jobs.SOURCE_WEIGHTS)
-    used = taken.filter("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(used, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
+    size = source_mix.word_count(F.col("text"))
+    chosen_by = F.coalesce("doc_id", F.xxhash64("text"))
+    mixed = source_mix.with_copies(docs.select(*COLUMNS), chosen_by, size, F.array("source"), jobs.SOURCE_WEIGHTS)
+    used = mixed.filter((F.col("copies") > 0) & (size > 0))
+    return used.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

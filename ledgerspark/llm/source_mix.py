@@ -111,8 +111,38 @@ def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = MAX_R
 
     Only sums for each set of sources reach the driver, so their number must be moderate; documents stay in the cluster.
     """
-    key = F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("s")), {"ignoreNullFields": "false"})
-    rows = documents.select("doc_id", "size", "sources", key.alias("key"), F.xxhash64("doc_id", F.lit(seed)).alias("place")).checkpoint()
+    rows, shares, sources = _plan(documents, weights, max_repeats, seed)
+    taken = (F.col("size") * _uses(F.col("place"))).alias("taken")
+    return rows.join(F.broadcast(shares), "key").select("doc_id", "size", "sources", taken), sources
+
+
+def with_copies(documents: DataFrame, doc_id: Column, size: Column, sources: Column, weights: Sequence[float], max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """The rows of `documents` with all their columns and `copies`, how often a mix as in `mix` uses each.
+
+    The mix is carried over by sources and hash, not by doc_id, so rows that share a doc_id or have none stay single rows.
+    """
+    _, shares, _ = _plan(documents.select(doc_id.alias("doc_id"), size.alias("size"), sources.alias("sources")), weights, max_repeats, seed)
+    keyed = documents.withColumn("key", _key(sources)).join(F.broadcast(shares), "key")
+    return keyed.withColumn("copies", _uses(_place(doc_id, seed))).drop("key", "limit")
+
+
+def _key(sources: Column) -> Column:
+    return F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
+
+
+def _place(doc_id: Column, seed: int) -> Column:
+    return F.xxhash64(doc_id, F.lit(seed))
+
+
+def _uses(place: Column) -> Column:
+    """How often a row joined with its share is used."""
+    return F.col("copies") + F.coalesce(place <= F.col("limit"), F.lit(False)).cast("long")
+
+
+def _plan(documents: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> tuple[DataFrame, DataFrame, dict[str | None, tuple[int, float]]]:
+    """The documents with key and place, the share of each key, and each source's size and target."""
+    key, place = _key(F.col("sources")), _place(F.col("doc_id"), seed)
+    rows = documents.select("doc_id", "size", "sources", key.alias("key"), place.alias("place")).checkpoint()
     groups = rows.groupBy("key").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     tokens = {tuple(sorted(set(g.sources or ()), key=_order)): g for g in groups}
     sizes: dict[str | None, int] = {}
@@ -127,9 +157,7 @@ def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = MAX_R
         whole[group.key], rest[group.key] = divmod(flow[pattern], group["size"]) if group["size"] else (0, 0)
     limits = _limits(rows, {k: n for k, n in rest.items() if n})
     shares = documents.sparkSession.createDataFrame([Share(k, n, limits.get(k)) for k, n in whole.items()], "key string, copies long, limit long")
-    once_more = F.coalesce(F.col("place") <= F.col("limit"), F.lit(False)).cast("long")
-    taken = (F.col("size") * (F.col("copies") + once_more)).alias("taken")
-    return rows.join(F.broadcast(shares), "key").select("doc_id", "size", "sources", taken), {s: (sizes[s], targets[s]) for s in sizes}
+    return rows, shares, {s: (sizes[s], targets[s]) for s in sizes}
 
 
 def _order(source: str | None) -> tuple[bool, str]:
