@@ -17,7 +17,6 @@ BUCKETS = 1 << 16
 #: Texts are worked through in groups of about so many bytes.
 CHUNK_BYTES = 1 << 21
 ROUNDS = 8
-MAX_LANGUAGES = 3
 #: What a further language costs, in units of half the logarithm of the number of words.
 PENALTY = 4.0
 
@@ -126,10 +125,13 @@ def mixtures(model: LanguageModel, texts: Sequence[str]) -> np.ndarray:
         shares, _ = _fit(likelihood, np.full((len(full), len(model.languages)), 1 / len(model.languages)), firsts, of, sizes)
         ranks = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
         best, best_score = np.zeros_like(shares), np.full(len(full), -np.inf)
-        for count in range(1, min(MAX_LANGUAGES, len(model.languages)) + 1):
+        for count in range(1, len(model.languages) + 1):
+            penalty = PENALTY * count * np.log(sizes + 1) / 2
+            if (best_score >= -penalty).all():  # no log-likelihood is above 0, so more languages cannot score better
+                break
             chosen = np.where(ranks < count, np.maximum(shares, 1e-3), 0)
             chosen, score = _fit(likelihood, chosen / chosen.sum(axis=1, keepdims=True), firsts, of, sizes)
-            score = score - PENALTY * count * np.log(sizes + 1) / 2
+            score = score - penalty
             better = score > best_score
             best[better], best_score[better] = chosen[better], score[better]
         found[np.arange(rows.start, rows.stop)[full]] = best
