@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import exact_dedup, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
+from ledgerspark.llm import byte_pair_coder, exact_dedup, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
 from ledgerspark.sources.warehouse import ensure_checkpoint_dir
 
 URL_RULES = (
@@ -18,6 +18,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 TEXTS_PER_BATCH = 500
 BYTES_PER_BATCH = 1 << 23
 
@@ -74,6 +75,16 @@ def pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2(piece_coder.decode(model, F.col("pieces")), 256).alias("decoded_sha256"))
 
 
+def byte_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many byte-level BPE tokens each document has, and the hashes of their ids and of the bytes decoded from them."""
+    ranks = piece_coder.load_model(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS))
+    text = F.coalesce("text", F.lit(""))
+    encoded = _table(spark, source_dir, "documents").select("doc_id", byte_pair_coder.encode(ranks, text).alias("ids"))
+    decoded = byte_pair_coder.decode(ranks, F.col("ids"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     documents = _table(spark, source_dir, "documents")
