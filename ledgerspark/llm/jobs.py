@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import byte_pair_coder, exact_dedup, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
+from ledgerspark.llm import byte_pair_coder, exact_dedup, hard_negatives, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
 from ledgerspark.sources.warehouse import ensure_checkpoint_dir
 
 URL_RULES = (
@@ -112,3 +112,10 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest doc_id of its group of near copies."""
     found = simhash_dedup.near_duplicates(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; one label in seven is moved on by one, so that labels and vectors disagree at times."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
