@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import byte_pair_coder, exact_dedup, hard_negatives, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_mix, url_filter
+from ledgerspark.llm import byte_pair_coder, exact_dedup, hard_negatives, language_id, line_dedup, piece_coder, secret_scan, simhash_dedup, source_divergence, source_mix, url_filter
 from ledgerspark.sources.warehouse import ensure_checkpoint_dir
 
 URL_RULES = (
@@ -119,3 +119,8 @@ def negatives(spark: SparkSession, source_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
     return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language, and which terms are typical of it."""
+    return source_divergence.divergence(_table(spark, source_dir, "documents"))
