@@ -12,11 +12,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerspark.operators import cleaning
 from ledgerspark.operators.contracts import check_account_contract
 from ledgerspark.operators.merge import upsert_rows
-from ledgerspark.sources.csvfiles import read_with_reasons
+from ledgerspark.sources.csvfiles import header_columns, read_with_reasons
 from ledgerspark.sources.extracts import TEXT_ENCODINGS, Extracts, extract_path
 from ledgerspark.sources.schemas import ACCOUNTS, DETAIL_TABLES, EXTRACTS, KEY, POSTINGS, STR, TableSpec, _struct
 from ledgerspark.sources.warehouse import Warehouse
@@ -31,10 +32,12 @@ LOAD_ORDER = ["ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate
 
 
 def upsert(wh: Warehouse, spec: TableSpec, incoming: DataFrame) -> int:
-    """Merge a batch (one row per key) into a keyed table, staging the merged table first."""
+    """Merge a batch (one row per key) into a keyed table, staging the merged rows first; returns the table's rows."""
     wh.ensure(spec)
-    merged = upsert_rows(wh.read(spec), incoming, spec.key)
-    return wh.replace(spec, merged)
+    if not spec.buckets:
+        return wh.replace(spec, upsert_rows(wh.read(spec), incoming, spec.key))
+    wh.upsert(spec, incoming)
+    return wh.read(spec).count()
 
 
 def load_table(wh: Warehouse, extracts: Extracts, name: str) -> int:
@@ -88,3 +91,37 @@ def load_text_extracts(
         wh.audit(f"load {name}", "end", f"{path}: {rejected} of {total} rows rejected", rows)
         counts.append((name, total, rejected, rows))
     return spark.createDataFrame(counts, "table_name string, file_rows bigint, rejected_rows bigint, row_count bigint")
+
+
+def load_corrections(wh: Warehouse, spec: TableSpec, path: str, *, encoding: str = "UTF-8") -> int:
+    """Take in a text file that corrects stored rows of a bucketed table and may have only some of its columns.
+
+    The header names the columns, the key among them. The last line of a key wins, and columns that the file lacks keep their
+    values. Lines with too many or too few fields, unreadable values or empty required fields go to the quarantine, and so do those
+    for keys that are not stored if the file lacks a required column. Returns the number of rejected lines. Taking in a file again
+    changes nothing in the table.
+    """
+    spark, sent = wh.spark, header_columns(wh.spark, path, encoding=encoding)
+    schema = StructType([*(f for f in spec.schema.fields if f.name in sent), StructField("line_no", LongType(), True)])
+    missing = set(spec.key) - set(sent)
+    if missing:
+        raise ValueError(f"{path}: header lacks the key columns {sorted(missing)}")
+    lines = read_with_reasons(spark, path, schema, [c for c in spec.not_null if c in sent], encoding=encoding)
+    too_long = F.concat_ws(", ", *[F.when(F.length(c) > n, f"{c} is longer than {n}") for c, n in spec.max_length.items() if c in sent])
+    texts = F.to_json(F.struct(*[c for c in schema.names if c != "line_no"]))
+    reason = F.coalesce("reason", F.when(too_long != "", too_long))
+    lines = lines.withColumns({"reason": reason, "fields": F.coalesce("fields", F.when(reason.isNotNull(), texts))})
+    good = lines.where(F.col("reason").isNull()).drop("reason", "fields")
+    rejected = lines.where(F.col("reason").isNotNull()).select("reason", "fields")
+
+    absent = [c for c in spec.not_null if c not in sent]
+    if absent:
+        keys = wh.stored_with(spec, good)[0].select(*spec.key)
+        new = good.join(keys, list(spec.key), "left_anti").select(F.lit(f"no stored row, and the file lacks {', '.join(absent)}").alias("reason"), texts.alias("fields"))
+        rejected = rejected.unionByName(new)
+        good = good.join(keys, list(spec.key), "left_semi")
+    wh.ensure(REJECTED_LINES)
+    count = wh.append(REJECTED_LINES, rejected.select(F.lit(spec.name).alias("table_name"), "reason", "fields"))
+    wh.upsert(spec, cleaning.keep_last(good, spec.key).drop("line_no"))
+    wh.audit(f"correct {spec.name}", "end", f"{path}: {count} lines rejected", count)
+    return count

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType
 
@@ -79,15 +79,34 @@ def _line_order(spark: SparkSession, path: str) -> Column:
     return F.shiftleft(split.cast("long"), 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
 
 
-def _bound_by_header(spark: SparkSession, path: str, schema: StructType, sep: str, encoding: str) -> tuple[DataFrame, dict[str, Column]]:
-    """The file's rows as text, and the column that holds each schema field; absent optional fields are already typed."""
-    read_as = "ISO-8859-1" if _is_cp1252(encoding) else encoding
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("encoding", read_as)
+#: Holds the whole line where it has more or fewer fields than the header.
+BROKEN = "_broken_line"
+
+
+def _reader(spark: SparkSession, sep: str, encoding: str) -> DataFrameReader:
+    return (
+        spark.read.option("header", True).option("sep", sep).option("encoding", "ISO-8859-1" if _is_cp1252(encoding) else encoding)
         .option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST").csv(path)
     )
+
+
+def header_columns(spark: SparkSession, path: str, *, sep: str = ";", encoding: str = "UTF-8") -> list[str]:
+    """The lower-cased column names in a file's header."""
+    return [c.lower() for c in _reader(spark, sep, encoding).csv(path).columns]
+
+
+def _bound_by_header(
+    spark: SparkSession, path: str, schema: StructType, sep: str, encoding: str, keep_broken: bool = False,
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The file's rows as text, and the column that holds each schema field; absent optional fields are already typed.
+
+    A line with more or fewer fields than the header fails the read, or comes back with its text in BROKEN.
+    """
+    df = _reader(spark, sep, encoding).option("mode", "FAILFAST").csv(path)
+    if keep_broken:
+        fields = StructType([*df.schema.fields, StructField(BROKEN, StringType(), True)])
+        df = _reader(spark, sep, encoding).schema(fields).option("columnNameOfCorruptRecord", BROKEN).option("columnPruning", False).csv(path)
     lowered = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in lowered and f.name not in OPTIONAL]
     if missing:
@@ -128,10 +147,10 @@ def read_with_reasons(
 ) -> DataFrame:
     """Like :func:`read_delimited_by_header`, but unreadable rows come back with a reason instead of failing the read.
 
-    Adds ``reason``, NULL for a good row, else the fields that do not parse or are required and empty; and ``fields``, the
-    texts of a row with a reason as JSON.
+    Adds ``reason``, NULL for a good row, else the fields that do not parse or are required and empty, or that the line has more
+    or fewer fields than the header; and ``fields``, the texts of a row with a reason as JSON, or the whole line.
     """
-    df, cols = _bound_by_header(spark, path, schema, sep, encoding)
+    df, cols = _bound_by_header(spark, path, schema, sep, encoding, keep_broken=True)
     present, typed, faults = {c.lower() for c in df.columns}, [], []
     for f in schema.fields:
         value = _typed(cols[f.name], f.dataType, (date_formats or {}).get(f.name, DATE_FORMATS)) if f.name in present else cols[f.name]
@@ -140,8 +159,10 @@ def read_with_reasons(
             faults.append(F.when(cols[f.name].isNotNull() & value.isNull(), f"{f.name} holds no {f.dataType.simpleString()}"))
         if f.name in required:
             faults.append(F.when(cols[f.name].isNull(), f"{f.name} is empty"))
-    reason = F.concat_ws(", ", *faults)
-    texts = F.to_json(F.struct(*[cols[f.name].alias(f.name) for f in schema.fields if f.name in present]))
+    broken = F.col(BROKEN).isNotNull()
+    reason = F.when(broken, f"not {len(df.columns) - 1} fields").otherwise(F.concat_ws(", ", *faults))
+    line = decode_cp1252(F.col(BROKEN)) if _is_cp1252(encoding) else F.col(BROKEN)
+    texts = F.coalesce(line, F.to_json(F.struct(*[cols[f.name].alias(f.name) for f in schema.fields if f.name in present])))
     return df.select(*typed, F.when(reason != "", reason).alias("reason"), F.when(reason != "", texts).alias("fields"))
 
 

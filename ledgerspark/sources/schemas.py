@@ -93,7 +93,11 @@ EXTRACTS: dict[str, StructType] = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: namespace, schema, primary key and text length limits."""
+    """A stored table: namespace, schema, primary key, text length limits and references to other tables.
+
+    ``buckets``: a new table is stored in so many parts by the hash of its key, so that an upsert rewrites only the parts that it
+    touches. ``references``: the table whose column of the same name, or the one named after a dot, has to hold a column's values.
+    """
 
     namespace: str
     name: str
@@ -102,6 +106,8 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
+    references: dict[str, str] = field(default_factory=dict)
 
     @property
     def qualified(self) -> str:
@@ -112,16 +118,21 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
+#: Parts of the keyed tables that grow with the number of accounts.
+BUCKETS = 64
+
 POSTINGS = TableSpec(
     "ds", "ft_posting_f",
     _struct(("oper_date", DATE), ("credit_account_rk", KEY), ("debet_account_rk", KEY),
             ("credit_amount", MONEY), ("debet_amount", MONEY)),
     not_null=("oper_date", "credit_account_rk", "debet_account_rk"),
+    references={"credit_account_rk": "md_account_d.account_rk", "debet_account_rk": "md_account_d.account_rk"},
 )
 BALANCE_SNAPSHOT = TableSpec(
     "ds", "ft_balance_f",
     _struct(("on_date", DATE), ("account_rk", KEY), ("currency_rk", KEY), ("balance_out", MONEY)),
-    key=("on_date", "account_rk"), not_null=("on_date", "account_rk"),
+    key=("on_date", "account_rk"), not_null=("on_date", "account_rk"), buckets=BUCKETS,
+    references={"account_rk": "md_account_d", "currency_rk": "md_currency_d"},
 )
 ACCOUNTS = TableSpec(
     "ds", "md_account_d",
@@ -130,24 +141,29 @@ ACCOUNTS = TableSpec(
     key=("data_actual_date", "account_rk"),
     not_null=("data_actual_date", "data_actual_end_date", "account_rk", "account_number", "char_type",
               "currency_rk", "currency_code"),
-    max_length={"account_number": 20, "char_type": 1, "currency_code": 3},
+    max_length={"account_number": 20, "char_type": 1, "currency_code": 3}, buckets=BUCKETS,
+    references={"currency_rk": "md_currency_d"},
 )
 CURRENCIES = TableSpec(
     "ds", "md_currency_d",
     _struct(("currency_rk", KEY), ("data_actual_date", DATE), ("data_actual_end_date", DATE),
             ("currency_code", STR), ("code_iso_char", STR)),
     key=("currency_rk", "data_actual_date"), not_null=("currency_rk", "data_actual_date"),
+    max_length={"currency_code": 3, "code_iso_char": 3},
 )
 EXCHANGE_RATES = TableSpec(
     "ds", "md_exchange_rate_d",
     _struct(("data_actual_date", DATE), ("data_actual_end_date", DATE), ("currency_rk", KEY),
             ("reduced_cource", RATE), ("code_iso_num", STR)),
     key=("data_actual_date", "currency_rk"), not_null=("data_actual_date", "currency_rk"),
+    max_length={"code_iso_num": 3}, references={"currency_rk": "md_currency_d"},
 )
 LEDGER_DIRECTORY = TableSpec(
     "ds", "md_ledger_account_s",
     StructType([f for f in EXTRACTS["md_ledger_account_s"].fields if f.name != "line_no"]),
     key=("ledger_account", "start_date"), not_null=("ledger_account", "start_date"),
+    max_length={"chapter": 1, "chapter_name": 16, "section_name": 22, "subsection_name": 21, "ledger1_account_name": 47,
+                "ledger_account_name": 153, "characteristic": 1},
 )
 
 POSTING_FILE_ROWS = _struct(

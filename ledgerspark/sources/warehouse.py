@@ -8,6 +8,10 @@ Two layouts, both plain Parquet written by Spark:
   and readers take the highest committed version. A failed or interrupted
   write therefore never truncates or mixes the table, and a rewrite may read
   the version it replaces. Old versions are kept; nothing is deleted.
+* **Bucketed tables** (large keyed tables). A version holds a folder for each
+  hash bucket of the key. An upsert writes a folder ``uNNNNNN`` with only the
+  buckets it touches; readers take each bucket from the newest committed folder
+  that has it, back to the last whole version.
 * **Sliced tables** (daily marts partitioned by ``on_date``, the report
   partitioned by period). A slice rewrite uses dynamic partition overwrite:
   Spark stages the new files and swaps only the slices present in the result.
@@ -22,13 +26,15 @@ normally taken from the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, LongType
 
+from ledgerspark.operators.merge import upsert_rows
 from ledgerspark.sources.schemas import TableSpec
 
 AUDIT = TableSpec(
@@ -93,6 +99,19 @@ def _slice_dir(columns: Sequence[str], value) -> str:
     return "/".join(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}" for c, v in zip(columns, values))
 
 
+#: Whole and partial versions, and the start of a bucket's folder name.
+_VERSION = re.compile(r"[vu]\d+")
+_BUCKET = "bucket_of_"
+
+
+def _bucket(spec: TableSpec, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.key]), F.lit(buckets)).cast("int")
+
+
+def _parts(names: set[str]) -> set[str]:
+    return {n for n in names if n.startswith("part-")}
+
+
 class Warehouse:
     """Tables of one warehouse root, addressed by :class:`TableSpec`."""
 
@@ -112,15 +131,16 @@ class Warehouse:
     # ---- versioned tables ---------------------------------------------------
 
     def _versions(self, spec: TableSpec) -> list[str]:
+        """Committed versions from the last whole one on; those after it are partial."""
         base = self.path(spec)
-        return sorted(
-            v for v in list_dirs(self.spark, base)
-            if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")
-        )
+        names = sorted((v for v in list_dirs(self.spark, base) if _VERSION.fullmatch(v) and path_exists(self.spark, f"{base}/{v}/_SUCCESS")),
+                       key=lambda v: v[1:])
+        whole = [n for n, v in enumerate(names) if v.startswith("v")]
+        return names[whole[-1]:] if whole else []
 
-    def _next_version(self, spec: TableSpec) -> str:
-        names = [v for v in list_dirs(self.spark, self.path(spec)) if v.startswith("v") and v[1:].isdigit()]
-        return f"v{max((int(v[1:]) for v in names), default=0) + 1:06d}"
+    def _next_version(self, spec: TableSpec, kind: str = "v") -> str:
+        names = [v for v in list_dirs(self.spark, self.path(spec)) if _VERSION.fullmatch(v)]
+        return f"{kind}{max((int(v[1:]) for v in names), default=0) + 1:06d}"
 
     def exists(self, spec: TableSpec) -> bool:
         if spec.partition_by:
@@ -135,7 +155,7 @@ class Warehouse:
         if spec.partition_by:
             empty.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec))
         else:
-            empty.write.parquet(f"{self.path(spec)}/{self._next_version(spec)}")
+            self.replace(spec, empty)
 
     def read(self, spec: TableSpec) -> DataFrame:
         if spec.partition_by:
@@ -143,9 +163,13 @@ class Warehouse:
                 return self.spark.createDataFrame([], spec.schema)
             return self.spark.read.schema(spec.schema).parquet(self.path(spec)).select(*spec.columns)
         versions = self._versions(spec)
-        if not versions:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(f"{self.path(spec)}/{versions[-1]}")
+        if spec.buckets:
+            return self._read_folders(spec, self._bucket_folders(spec).values())
+        return self._read_folders(spec, [f"{self.path(spec)}/{v}" for v in versions[-1:]])
+
+    def _read_folders(self, spec: TableSpec, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        return self.spark.read.schema(spec.schema).parquet(*folders) if folders else self.spark.createDataFrame([], spec.schema)
 
     def _count(self, spec: TableSpec, path: str) -> int:
         """Rows of a Parquet folder of the table, answered from the file footers."""
@@ -154,16 +178,57 @@ class Warehouse:
     def replace(self, spec: TableSpec, df: DataFrame) -> int:
         """Replace the whole table; the old version stays readable if the write fails."""
         target = f"{self.path(spec)}/{self._next_version(spec)}"
+        if spec.buckets:
+            self._write_buckets(spec, df, target, spec.buckets)
+            return self.read(spec).count()
         df.select(*spec.columns).write.parquet(target)
         return self._count(spec, target)
 
+    # ---- bucketed tables ----------------------------------------------------
+
+    def _bucket_folders(self, spec: TableSpec) -> dict[str, str]:
+        """The current folder of each bucket that has rows, by the name of the bucket."""
+        found = {}
+        for version in self._versions(spec):
+            base = f"{self.path(spec)}/{version}"
+            found.update({name: f"{base}/{name}" for name in list_dirs(self.spark, base) if name.startswith(_BUCKET)})
+        return found
+
+    def _write_buckets(self, spec: TableSpec, df: DataFrame, target: str, buckets: int) -> None:
+        """Write rows by bucket. The folder names hold the number of buckets, which therefore outlasts a change of the setting."""
+        name = f"{_BUCKET}{buckets}"
+        by_bucket = df.select(*spec.columns, _bucket(spec, buckets).alias(name))
+        by_bucket.hint("rebalance", name).write.partitionBy(name).parquet(target)
+
+    def upsert(self, spec: TableSpec, incoming: DataFrame) -> None:
+        """Merge a batch with one row per key into a bucketed table; only buckets with keys of the batch are read and rewritten.
+
+        The table changes when the write commits, and stays as it was if it fails. See :func:`upsert_rows` for columns that
+        the batch lacks.
+        """
+        stored, buckets = self.stored_with(spec, incoming)
+        self._write_buckets(spec, upsert_rows(stored, incoming, spec.key), f"{self.path(spec)}/{self._next_version(spec, 'u')}", buckets)
+
+    def stored_with(self, spec: TableSpec, incoming: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows of all buckets that hold a key of ``incoming``, and the number of buckets of the table."""
+        folders = self._bucket_folders(spec)
+        buckets = next((int(name[len(_BUCKET):].partition("=")[0]) for name in folders), spec.buckets)
+        touched = {f"{_BUCKET}{buckets}={r['n']}" for r in incoming.select(_bucket(spec, buckets).alias("n")).distinct().collect()}
+        return self._read_folders(spec, [folder for name, folder in sorted(folders.items()) if name in touched]), buckets
+
     def append(self, spec: TableSpec, df: DataFrame, count: bool = True) -> int | None:
         """Add rows to the current version without touching existing ones.
 
         Returns the number of rows added, read from the file footers, unless
         ``count`` is false. A table without a version gets the rows as its first one.
         """
-        versions = [] if spec.partition_by else self._versions(spec)
+        if spec.partition_by:
+            before = self.read(spec).count() if count else 0
+            df.select(*spec.columns).write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec))
+            return self.read(spec).count() - before if count else None
+        if spec.buckets:
+            raise ValueError(f"{spec.qualified} is keyed; use upsert")
+        versions = self._versions(spec)
         if not versions:
             target = f"{self.path(spec)}/{self._next_version(spec)}"
             df.select(*spec.columns).write.parquet(target)
@@ -196,14 +261,15 @@ class Warehouse:
                 cond = cond | one
         else:
             cond = F.col(cols[0]).isin(*[F.lit(w) for w in wanted])
-        before = self._slice_files(spec)
+        folders = {_slice_dir(cols, w) for w in wanted}
+        before = self._slice_files(spec, folders)
         # rebalance: AQE sizes the files of each slice and splits a hot slice over several tasks
         (df.select(*spec.columns).where(cond).hint("rebalance", *cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(self.path(spec)))
-        after = self._slice_files(spec)
+        after = self._slice_files(spec, folders)
         empty = self.spark.createDataFrame([], StructType([f for f in spec.schema.fields if f.name not in cols]))
-        for folder in {_slice_dir(cols, w) for w in wanted}:
-            if before.get(folder, set()) & after.get(folder, set()):
+        for folder in folders:
+            if _parts(before[folder]) & _parts(after[folder]):
                 empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{folder}")
         counts = self.read(spec).where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()
         found = {(tuple(r[c] for c in cols) if len(cols) > 1 else r[cols[0]]): r["rows"] for r in counts}
@@ -211,12 +277,12 @@ class Warehouse:
         return {"rows": sum(per_slice.values()), "slices": len(wanted), "empty": list(per_slice.values()).count(0),
                 "per_slice": per_slice}
 
-    def _slice_files(self, spec: TableSpec) -> dict[str, set[str]]:
-        """The names of the files in each slice's folder."""
-        found: dict[str, set[str]] = {}
-        for file in self.read(spec).inputFiles() if self.exists(spec) else ():
-            *_, name = parts = file.split("/")
-            found.setdefault("/".join(parts[-1 - len(spec.partition_by):-1]), set()).add(name)
+    def _slice_files(self, spec: TableSpec, folders: Iterable[str]) -> dict[str, set[str]]:
+        """The names of the files in the folders of some slices."""
+        found = {}
+        for folder in folders:
+            fs, path = _fs(self.spark, f"{self.path(spec)}/{folder}")
+            found[folder] = {f.getPath().getName() for f in fs.listStatus(path)} if fs.exists(path) else set()
         return found
 
     # ---- audit -------------------------------------------------------------
