@@ -9,6 +9,7 @@ turnover, balances, the Form 101 lines) live in ``*_prelude.sql`` and
 
 ``-- uses: a b``       preludes to include, in order
 ``-- alias: x=y``      define CTE ``x`` as ``SELECT * FROM y`` (before the preludes that need it)
+``-- before: x AS (…)``  on one or more lines, a CTE that the preludes read in place of an extract
 ``-- period: f t``     the Form 101 period(s); ``-- series: f t, f t`` for several
 """
 
@@ -46,6 +47,9 @@ def compose(name: str, body: str | None = None) -> str:
         else:
             periods += [tuple(p.split()) for p in arg.split(",")]
     ctes: list[str] = []
+    before = " ".join(re.findall(r"(?m)^-- before:(.*)$", body)).strip()
+    if before:
+        ctes.append(before)
     if periods:
         rows = ", ".join(f"(DATE '{f}', DATE '{t}')" for f, t in periods)
         ctes.append(f"f_period AS (SELECT * FROM (VALUES {rows}) v(f, t))")

@@ -45,6 +45,7 @@ from ledgerspark.sources.schemas import (
     BALANCE_MART,
     FORM_101,
     FORM_101_COPY,
+    HOLIDAY_TERMS_MART,
     LOAN_HOLIDAY_MART,
     TURNOVER_MART,
     TableSpec,
@@ -128,6 +129,11 @@ def load_ledger_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_one(spark, source_dir, "md_ledger_account_s")
 
 
+def audit_detail_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of the six extracts break each rule of the detail tables; the rows go to a quarantine table."""
+    return load_plan.audit_detail_layer(Warehouse.fresh(spark, "audit_detail_layer"), Extracts(spark, source_dir))
+
+
 def check_account_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of account rows and version pairs that break the account table's contract."""
     wh = Warehouse.fresh(spark, "check_account_contract")
@@ -566,6 +572,14 @@ def loan_holiday_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(LOAN_HOLIDAY_MART)
 
 
+def holiday_terms_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the mart of loan holidays with the terms in force when they took effect (truncate and reload)."""
+    ex = _second(spark, source_dir)
+    wh = Warehouse.fresh(spark, "holiday_terms_mart")
+    wh.replace(HOLIDAY_TERMS_MART, marts.holiday_terms_mart(ex.loan_holiday, ex.deal_info, ex.product))
+    return wh.read(HOLIDAY_TERMS_MART)
+
+
 def department_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily balance totals per department and currency name from the account balance mart."""
     ex = _second(spark, source_dir)

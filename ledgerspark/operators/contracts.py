@@ -8,11 +8,14 @@ own start.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.cleaning import contract_violations, keep_first_of_copies, keep_last
-from ledgerspark.sources.schemas import ACCOUNTS, EXCHANGE_RATES
+from ledgerspark.sources.schemas import ACCOUNTS, EXCHANGE_RATES, TableSpec
 
 
 def _earlier_overlaps(versions: DataFrame, key: str, start: str, end: str, open_end_is_infinite: bool) -> DataFrame:
@@ -81,3 +84,36 @@ def check_rate_contract(raw_rates: DataFrame) -> DataFrame:
         "currency_rk", "data_actual_date", F.lit("overlap").alias("rule")
     )
     return simple.unionByName(overlap)
+
+
+def _unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """The column's values that `known` (one column) lacks. Values are reduced before the join, so a busy account counts once a task."""
+    given = rows.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    return given.join(known.toDF("_value").distinct(), "_value", "left_anti")
+
+
+def faults(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Every rule of the tables' definitions that an uncleaned row breaks: (table_name, column_name, rule, fields).
+
+    Rules: 'null' in a required column, 'length' of a text over its limit, 'repeated' for all rows of a key that occurs more than
+    once (column 'key'), and 'unknown' for a value that the referenced table lacks. ``fields`` is the row as JSON.
+    """
+    found = []
+    for name, spec in specs.items():
+        rows = raw[name]
+        hits = [(c, "null", F.col(c).isNull()) for c in spec.not_null]
+        hits += [(c, "length", F.length(c) > n) for c, n in spec.max_length.items()]
+        marked = rows
+        for column, reference in spec.references.items():
+            table, _, other = reference.partition(".")
+            missing = _unknown(rows, column, raw[table].select(other or column))
+            marked = marked.join(missing.select(F.col("_value").alias(column), F.lit(True).alias(f"_unknown_{column}")), column, "left")
+            hits.append((column, "unknown", F.col(f"_unknown_{column}")))
+        if spec.key:
+            repeated = rows.groupBy(*spec.key).count().where("count > 1").select(*spec.key, F.lit(True).alias("_repeated"))
+            marked = marked.join(repeated, list(spec.key), "left")
+            hits.append(("key", "repeated", F.col("_repeated")))
+        broken = F.filter(F.array(*[F.when(hit, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"))) for c, rule, hit in hits]), lambda x: x.isNotNull())
+        at_fault = marked.withColumn("_broken", broken).where(F.size("_broken") > 0)
+        found.append(at_fault.select(F.lit(name).alias("table_name"), F.inline("_broken"), F.to_json(F.struct(*rows.columns)).alias("fields")))
+    return reduce(DataFrame.unionByName, found)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.temporal import month_start
+from ledgerspark.operators.asof import join_latest, join_latest_of_few
 
 # Currency name given to accounts whose code has no dictionary row.
 UNKNOWN_CURRENCY_NAME = "-1"
@@ -66,6 +67,20 @@ def loan_holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame
     )
 
 
+def holiday_terms_mart(holidays: DataFrame, deals: DataFrame, products: DataFrame) -> DataFrame:
+    """Every holiday with the terms of its deal, and the name of its product, that were in force when it took effect.
+
+    The latest version that began by then counts, whether it has ended or not. Of deal versions that begin on one day, the one with
+    the highest sum counts (then product, account and client), of product names the first in the alphabet.
+    """
+    terms = [F.col("effective_from_date").alias("deal_from_date"), "account_rk", "client_rk", "deal_sum", "product_rk"]
+    columns = ["deal_rk", "effective_from_date", "loan_holiday_type_cd", "loan_holiday_start_date"]
+    with_deal = join_latest(holidays.select(*columns), deals, "deal_rk", "effective_from_date", "effective_from_date", terms,
+                            [F.col(c) for c in ("deal_sum", "product_rk", "account_rk", "client_rk")])
+    names = products.groupBy("product_rk", "effective_from_date").agg(F.min("product_name").alias("product_name"))
+    return join_latest_of_few(with_deal, names, "product_rk", "effective_from_date", "effective_from_date", ["product_name"])
+
+
 def department_daily_balances(mart: DataFrame) -> DataFrame:
     """Balance totals per department, day and currency name, over mart rows with a date."""
     return (

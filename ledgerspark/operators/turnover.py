@@ -11,6 +11,7 @@ second, as the marts require.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ def date_bounds(df: DataFrame, column: str) -> tuple[dt.date | None, dt.date | N
     return row["lo"], row["hi"]
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
-    """Two ledger entries per posting: side 'D' on the debit account, side 'C' on the credit account."""
+def posting_legs(postings: DataFrame, *carry: str) -> DataFrame:
+    """Two ledger entries per posting: side 'D' on the debit account, side 'C' on the credit account, with the ``carry`` columns."""
     return postings.select(
+        *carry,
         "oper_date",
         F.inline(
             F.array(
@@ -67,15 +69,15 @@ def posting_accounts(postings: DataFrame, start: dt.date | None = None, end: dt.
     return sides.select(F.col("oper_date").alias("on_date"), "account_rk").distinct()
 
 
-def daily_sums(postings: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Credit and debit totals per (on_date, account_rk) in account currency; a NULL amount counts 0."""
-    legs = posting_legs(in_range(postings, "oper_date", start, end))
-    sums = legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
+def daily_sums(postings: DataFrame, start: dt.date | None = None, end: dt.date | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Credit and debit totals per (on_date, account_rk), and per further columns ``by``, in account currency; a NULL amount counts 0."""
+    legs = posting_legs(in_range(postings, "oper_date", start, end), *by)
+    sums = legs.groupBy(*by, F.col("oper_date").alias("on_date"), "account_rk").agg(
         money_sum(F.when(F.col("side") == CREDIT, F.col("amount"))).alias("credit_amount"),
         money_sum(F.when(F.col("side") == DEBIT, F.col("amount"))).alias("debet_amount"),
     )
     return sums.select(
-        "on_date", "account_rk",
+        *by, "on_date", "account_rk",
         F.coalesce("credit_amount", zero()).alias("credit_amount"),
         F.coalesce("debet_amount", zero()).alias("debet_amount"),
     )
@@ -103,7 +105,11 @@ def turnover_with_rates(
     applicable rate row exists) and rate (its rate, NULL if none or NULL).
     """
     start, end = _bounds(postings, start, end)
-    sums = daily_sums(postings, start, end)
+    return rated_sums(daily_sums(postings, start, end), accounts, rates, start, end)
+
+
+def rated_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Daily sums of [start, end] with the columns that :func:`turnover_with_rates` describes."""
     if start is None:  # no postings at all
         return sums.select(*sums.columns, *[F.lit(None).cast(t).alias(c) for c, t in
                                              (("currency_rk", "bigint"), ("currency_code", "string"),
@@ -164,11 +170,11 @@ def account_turnover_compat(
     return convert_turnover(joined)
 
 
-def ledger_turnover_matrix(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Postings and rouble amounts per month, debited ledger account and credited ledger account.
+def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, sides: Sequence[str] = ("debet", "credit")) -> DataFrame:
+    """Postings with the ledger prefix of each side's account, and each side's amount in roubles (``debet_rub``, ``credit_rub``).
 
-    Both sides take the account version and rate that :func:`account_turnover` uses that day. Amounts are converted posting
-    by posting, so the two sides can differ. The joins use day and account, which spreads a busy account over its days.
+    A side takes the account version and rate that :func:`account_turnover` uses that day. The joins use day and account, which
+    spreads a busy account over its days.
     """
     start, end = _bounds(postings, None, None)
     versions = version_for_day(posting_accounts(postings), accounts, ["account_number", "currency_rk"])
@@ -178,13 +184,22 @@ def ledger_turnover_matrix(postings: DataFrame, accounts: DataFrame, rates: Data
         day_rates = resolved_rates(rates, start, end).select("currency_rk", "on_date", "rate")
         versions = versions.join(day_rates, ["currency_rk", "on_date"], "left")
     joined = postings
-    for side in ("debet", "credit"):
+    for side in sides:
         valued = versions.select(
             F.col("on_date").alias("oper_date"), F.col("account_rk").alias(f"{side}_account_rk"),
             ledger_prefix("account_number").alias(f"{side}_ledger"), F.coalesce("rate", one_rate()).alias(f"{side}_rate"),
         )
         joined = joined.join(valued, ["oper_date", f"{side}_account_rk"], "left")
-    return joined.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
+    return joined.withColumns({f"{s}_rub": convert(F.col(f"{s}_amount"), F.col(f"{s}_rate")) for s in sides})
+
+
+def ledger_turnover_matrix(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Postings and rouble amounts per month, debited ledger account and credited ledger account.
+
+    Amounts are converted posting by posting, so the two sides can differ.
+    """
+    valued = valued_postings(postings, accounts, rates)
+    return valued.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
         F.count(F.lit(1)).alias("postings"),
-        *[F.coalesce(money_sum(convert(F.col(f"{s}_amount"), F.col(f"{s}_rate"))), zero()).alias(f"{s}_rub") for s in ("debet", "credit")],
+        *[F.coalesce(money_sum(f"{s}_rub"), zero()).alias(f"{s}_rub") for s in ("debet", "credit")],
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerspark.operators import cleaning
-from ledgerspark.operators.contracts import check_account_contract
+from ledgerspark.operators.contracts import check_account_contract, faults
 from ledgerspark.operators.merge import upsert_rows
 from ledgerspark.sources.csvfiles import header_columns, read_with_reasons
 from ledgerspark.sources.extracts import TEXT_ENCODINGS, Extracts, extract_path
@@ -28,6 +28,8 @@ ACCOUNT_QUARANTINE = TableSpec(
 
 REJECTED_LINES = TableSpec("logs", "rejected_lines", _struct(("table_name", STR), ("reason", STR), ("fields", STR)))
 
+ROWS_AT_FAULT = TableSpec("logs", "rows_at_fault", _struct(("table_name", STR), ("column_name", STR), ("rule", STR), ("fields", STR)))
+
 LOAD_ORDER = ["ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate_d", "md_ledger_account_s", "ft_posting_f"]
 
 
@@ -125,3 +127,13 @@ def load_corrections(wh: Warehouse, spec: TableSpec, path: str, *, encoding: str
     wh.upsert(spec, cleaning.keep_last(good, spec.key).drop("line_no"))
     wh.audit(f"correct {spec.name}", "end", f"{path}: {count} lines rejected", count)
     return count
+
+
+def audit_detail_layer(wh: Warehouse, extracts: Extracts) -> DataFrame:
+    """Check all extracts before a load: the rows at fault go to a quarantine table, the detail tables stay as they are.
+
+    Returns how many rows break each rule of each column.
+    """
+    rows = wh.replace(ROWS_AT_FAULT, faults({name: extracts.raw(name) for name in DETAIL_TABLES}, DETAIL_TABLES))
+    wh.audit("audit_detail_layer", "end", f"{rows} faults", rows)
+    return wh.read(ROWS_AT_FAULT).groupBy("table_name", "column_name", "rule").agg(F.count(F.lit(1)).alias("bad_rows"))

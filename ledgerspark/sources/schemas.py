@@ -216,6 +216,12 @@ LOAN_HOLIDAY_MART = TableSpec(
             ("loan_holiday_fact_finish_date", DATE), ("loan_holiday_finish_flg", BooleanType()),
             ("loan_holiday_last_possible_date", DATE)),
 )
+HOLIDAY_TERMS_MART = TableSpec(
+    "dm", "holiday_terms",
+    _struct(("deal_rk", KEY), ("effective_from_date", DATE), ("loan_holiday_type_cd", STR), ("loan_holiday_start_date", DATE),
+            ("deal_from_date", DATE), ("account_rk", KEY), ("client_rk", KEY), ("deal_sum", MONEY), ("product_rk", KEY),
+            ("product_name", STR)),
+)
 
 DETAIL_TABLES = {
     spec.name: spec
