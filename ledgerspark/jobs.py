@@ -24,6 +24,7 @@ from ledgerspark.operators import (
     accounts as acc,
     analytics,
     balances,
+    circles,
     cleaning,
     contracts,
     controls,
@@ -41,6 +42,8 @@ from ledgerspark.sources import schemas
 from ledgerspark.sources.extracts import Extracts, bind_by_name, extract_path
 from ledgerspark.sources.schemas import (
     ACCOUNT_BALANCE,
+    ACCOUNT_SKETCHES,
+    ACCOUNTS,
     ACCOUNT_BALANCE_MART,
     BALANCE_MART,
     FORM_101,
@@ -202,6 +205,14 @@ def unmapped_ledger_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
     return acc.unmapped_ledger_prefixes(t.accounts, t.directory)
 
 
+def account_history_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the account history, then rewrites it without overlaps and with equal neighbours joined, staged."""
+    wh = Warehouse.fresh(spark, "account_history_cleanup")
+    wh.replace(ACCOUNTS, inputs(spark, source_dir).accounts)
+    wh.replace(ACCOUNTS, acc.clean_history(wh.read(ACCOUNTS)))
+    return wh.read(ACCOUNTS).select("account_rk", *[c for c in ACCOUNTS.columns if c != "account_rk"])
+
+
 # ---- balances -------------------------------------------------------------------
 
 
@@ -405,6 +416,12 @@ def form_101_comparison(spark: SparkSession, source_dir: str, earlier: dt.date =
     return report.form_101_difference(first, second)
 
 
+def form_101_summary(spark: SparkSession, source_dir: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
+    """Form 101 summed up by first-order account, section, chapter and whole report."""
+    stored = form_101(spark, source_dir, report_date)
+    return report.form_101_summary(stored, inputs(spark, source_dir).directory, report_date)
+
+
 # ---- controls and reports over the marts -------------------------------------------
 
 
@@ -451,6 +468,26 @@ def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return controls.duplicate_postings(inputs(spark, source_dir).postings)
 
 
+def likely_double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings between the same accounts that come again within days with a slightly different amount."""
+    return controls.likely_double_entries(inputs(spark, source_dir).postings)
+
+
+def circular_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rings of accounts that money went round within days."""
+    ensure_checkpoint_dir(spark)
+    t = inputs(spark, source_dir)
+    return circles.circular_payments(turnover.valued_postings(t.postings, t.accounts, t.rates, ["debet"]))
+
+
+def negative_balance_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of days on which an account's balance was below zero."""
+    t = inputs(spark, source_dir)
+    end = _last_oper_date(t)
+    seed, turn = _rolled(t, MARTS_START, end)
+    return controls.negative_balance_spells(balances.balance_range(seed, turn, t.accounts, MARTS_START, end))
+
+
 def late_postings_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per posting day: late arrivals and the largest delay."""
     return controls.late_postings_by_day(Extracts(spark, source_dir).ft_posting_f)
@@ -512,6 +549,16 @@ def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_active_accounts(t.postings, t.accounts)
 
 
+def rolling_active_accounts(
+    spark: SparkSession, source_dir: str, start: dt.date = MARTS_START, end: dt.date = dt.date(2018, 3, 31),
+    window_days: tuple[int, ...] = (7, 30, 90),
+) -> DataFrame:
+    """Estimated distinct accounts in the days up to each day. Stores a sketch per day, from which other periods can be answered too."""
+    wh = Warehouse.fresh(spark, "rolling_active_accounts")
+    wh.replace(ACCOUNT_SKETCHES, analytics.daily_account_sketches(inputs(spark, source_dir).postings))
+    return analytics.rolling_active_accounts(wh.read(ACCOUNT_SKETCHES), start, end, window_days)
+
+
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median and 99th percentile of debit amounts per month and ledger prefix."""
     t = inputs(spark, source_dir)
@@ -598,6 +645,14 @@ def holidays_without_deal_version(spark: SparkSession, source_dir: str) -> DataF
     return marts.holidays_without_deal_version(ex.loan_holiday, ex.deal_info)
 
 
+def holiday_exposure_by_day(
+    spark: SparkSession, source_dir: str, start: dt.date = dt.date(2020, 3, 1), end: dt.date = dt.date(2023, 12, 31),
+) -> DataFrame:
+    """Daily number and total of the deals on a payment holiday, by product."""
+    ex = _second(spark, source_dir)
+    return marts.holiday_exposure_by_day(ex.loan_holiday, ex.deal_info, start, end)
+
+
 def connected_borrower_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clients linked through shared accounts, with the deals and total sum of their group."""
     ensure_checkpoint_dir(spark)

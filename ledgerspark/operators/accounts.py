@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.ledger import is_local_currency, ledger_prefix, ledger_text
@@ -86,3 +86,24 @@ def unmapped_ledger_prefixes(accounts: DataFrame, directory: DataFrame) -> DataF
         .groupBy("prefix")
         .agg(F.countDistinct("account_rk").alias("accounts"), F.count(F.lit(1)).alias("versions"))
     )
+
+
+def clean_history(accounts: DataFrame) -> DataFrame:
+    """The account history without overlaps: one row per account and longest run of days on which nothing changes.
+
+    On a day with several versions the latest-starting one holds. The bounds of all versions cut an account's time into spans, each of
+    which takes the version in force; neighbouring spans that say the same are joined. Days without a version stay gaps.
+    """
+    values = F.struct("account_number", "char_type", "currency_rk", "currency_code")
+    versions = accounts.where("data_actual_date <= data_actual_end_date").select(
+        "account_rk", F.col("data_actual_date").alias("_from"), F.col("data_actual_end_date").alias("_to"), values.alias("_values"))
+    cuts = versions.select("account_rk", F.explode(F.array("_from", F.date_add("_to", 1))).alias("_start")).distinct()
+    by_account = Window.partitionBy("account_rk").orderBy("_start")
+    spans = cuts.withColumn("_end", F.date_sub(F.lead("_start").over(by_account), 1))
+    held = spans.join(versions, "account_rk").where(F.col("_start").between(F.col("_from"), F.col("_to"))).groupBy("account_rk", "_start", "_end").agg(
+        F.max_by("_values", "_from").alias("_values"))
+    goes_on = F.lag("_values").over(by_account).eqNullSafe(F.col("_values")) & (F.date_add(F.lag("_end").over(by_account), 1) == F.col("_start"))
+    runs = held.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_account))
+    joined = runs.groupBy("account_rk", "_run").agg(
+        F.min("_start").alias("data_actual_date"), F.max("_end").alias("data_actual_end_date"), F.first("_values").alias("_values"))
+    return joined.select("account_rk", "data_actual_date", "data_actual_end_date", "_values.*")

@@ -7,9 +7,12 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import zero
 from ledgerspark.functions.temporal import month_start
 from ledgerspark.operators.asof import join_latest, join_latest_of_few
 
@@ -81,6 +84,36 @@ def holiday_terms_mart(holidays: DataFrame, deals: DataFrame, products: DataFram
     return join_latest_of_few(with_deal, names, "product_rk", "effective_from_date", "effective_from_date", ["product_name"])
 
 
+def holiday_exposure_by_day(holidays: DataFrame, deals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Number and total of the deals on a payment holiday on each day of [start, end], by product.
+
+    Overlapping holidays of a deal are joined first. Each remaining span then adds its deal on its first day and takes it off after
+    its last one, so that running sums over these changes give all days.
+    """
+    last = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    spans = holidays.select("deal_rk", F.greatest("loan_holiday_start_date", F.lit(start)).alias("first"), F.least(last, F.lit(end)).alias("last"), F.col("loan_holiday_start_date").alias("_start"), last.alias("_end"))
+    spans = spans.where(F.col("_start").isNotNull() & F.col("_end").isNotNull() & (F.col("_start") <= F.col("_end")) & (F.col("first") <= F.col("last")))
+    by_deal = Window.partitionBy("deal_rk").orderBy("first", "last")
+    before = F.max("last").over(by_deal.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((F.col("first") > F.date_add(before, 1)).cast("int"), F.lit(1))
+    joined = spans.withColumn("_opens", opens).withColumn("_part", F.sum("_opens").over(by_deal)).groupBy("deal_rk", "_part").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+
+    order = F.struct("effective_from_date", "deal_sum", "product_rk")
+    terms = deals.groupBy("deal_rk").agg(F.max(order).alias("_terms"))
+    priced = joined.join(terms, "deal_rk", "left").select(
+        F.col("_terms.product_rk").alias("product_rk"), F.coalesce("_terms.deal_sum", zero()).alias("deal_sum"), "first", "last")
+    changes = priced.select("product_rk", F.inline(F.array(
+        F.struct(F.col("first").alias("on_date"), F.lit(1).alias("deals"), F.col("deal_sum").cast("decimal(33,8)").alias("deal_sum")),
+        F.struct(F.date_add("last", 1).alias("on_date"), F.lit(-1).alias("deals"), (-F.col("deal_sum")).cast("decimal(33,8)").alias("deal_sum")))))
+    daily = changes.groupBy("product_rk", "on_date").agg(F.sum("deals").alias("deals"), F.sum("deal_sum").cast("decimal(33,8)").alias("deal_sum"))
+    by_day = Window.partitionBy("product_rk").orderBy("on_date")
+    running = daily.select(
+        "product_rk", F.col("on_date").alias("_from"), F.lead("on_date").over(by_day).alias("_until"),
+        F.sum("deals").over(by_day).alias("deals"), F.sum("deal_sum").over(by_day).cast("decimal(33,8)").alias("deal_sum"))
+    return running.where("deals > 0").select(F.explode(F.sequence("_from", F.date_sub("_until", 1))).alias("on_date"), "product_rk", "deals", "deal_sum")
+
+
 def department_daily_balances(mart: DataFrame) -> DataFrame:
     """Balance totals per department, day and currency name, over mart rows with a date."""
     return (

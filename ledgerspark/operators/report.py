@@ -17,6 +17,7 @@ and the directory join is left to Spark's size-checked broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,19 +63,18 @@ def ledger_lines(covering: DataFrame, facts: DataFrame) -> DataFrame:
     return lines.select("ledger", *[F.col(f"{f}_{p}") for f in _FACTS for p in ("rub", "val")], *totals)
 
 
-def directory_labels(directory: DataFrame, on_day: dt.date) -> DataFrame:
-    """Chapter and characteristic per ledger text: the version valid on ``on_day`` (open end allowed),
-    else the latest-starting version."""
+def directory_labels(directory: DataFrame, on_day: dt.date, columns: Sequence[str] = ("chapter", "characteristic")) -> DataFrame:
+    """Directory columns per ledger text: the version valid on ``on_day`` (open end allowed), else the latest-starting version."""
     valid = F.coalesce(
         (F.col("start_date") <= F.lit(on_day)) & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(on_day))),
         F.lit(False),
     )
     rank = F.struct(valid.alias("valid"), F.col("start_date").alias("start"))
-    keyed = directory.select(ledger_text("ledger_account").alias("ledger"), "chapter", "characteristic", rank.alias("rank"))
+    keyed = directory.select(ledger_text("ledger_account").alias("ledger"), *columns, rank.alias("rank"))
     picked = keyed.where(F.col("ledger").isNotNull()).groupBy("ledger").agg(
-        F.max_by(F.struct("chapter", "characteristic"), "rank").alias("_d")
+        F.max_by(F.struct(*columns), "rank").alias("_d")
     )
-    return picked.select("ledger", "_d.chapter", "_d.characteristic")
+    return picked.select("ledger", *[f"_d.{c}" for c in columns])
 
 
 def _finish(lines: DataFrame, labels: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
@@ -191,3 +191,19 @@ def form_101_difference(earlier: DataFrame, later: DataFrame) -> DataFrame:
         F.when(found == 0, "both").when(found < 0, "earlier").otherwise("later").alias("present_in"),
         *[F.coalesce(F.sum(a), F.lit(0)).cast("decimal(23,8)").alias(f"{a}_diff") for a in AMOUNTS],
     )
+
+
+def form_101_summary(report: DataFrame, directory: DataFrame, report_date: dt.date) -> DataFrame:
+    """Form 101 summed up by first-order account, section, chapter and whole report, active and passive lines apart.
+
+    All levels come from one aggregation over grouping sets. Columns that a level leaves out are NULL.
+    """
+    _, to_date = report_period(report_date)
+    places = directory_labels(directory, to_date, ["section_number", "ledger1_account"]).withColumnRenamed("ledger", "ledger_account")
+    lines = report.join(places, "ledger_account")
+    period, levels = ["from_date", "to_date"], ["chapter", "section_number", "ledger1_account"]
+    sets = [[*period, *levels[:n], "characteristic"] for n in range(len(levels), -1, -1)]
+    level = F.when(F.grouping("chapter") == 1, "report").when(F.grouping("section_number") == 1, "chapter").when(F.grouping("ledger1_account") == 1, "section")
+    summed = lines.groupingSets(sets, *period, *levels, "characteristic").agg(
+        level.otherwise("ledger1").alias("level"), F.count(F.lit(1)).alias("ledgers"), *[F.sum(m).cast(MONEY).alias(m) for m in FORM_101_MEASURES])
+    return summed.select(*period, "level", *levels, "characteristic", "ledgers", *FORM_101_MEASURES)

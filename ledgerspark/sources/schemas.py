@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -216,6 +217,7 @@ LOAN_HOLIDAY_MART = TableSpec(
             ("loan_holiday_fact_finish_date", DATE), ("loan_holiday_finish_flg", BooleanType()),
             ("loan_holiday_last_possible_date", DATE)),
 )
+ACCOUNT_SKETCHES = TableSpec("dm", "daily_account_sketches", _struct(("on_date", DATE), ("accounts", BinaryType())))
 HOLIDAY_TERMS_MART = TableSpec(
     "dm", "holiday_terms",
     _struct(("deal_rk", KEY), ("effective_from_date", DATE), ("loan_holiday_type_cd", STR), ("loan_holiday_start_date", DATE),

@@ -26,6 +26,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -18,7 +18,8 @@ ODD_JOBS = [
     "account_turnover", "account_turnover_compat", "load_accounts", "load_exchange_rates", "load_currencies",
     "load_balance_snapshot", "check_account_contract", "check_rate_contract", "repair_opening",
     "balance_chain_breaks", "account_balance_mart", "loan_holiday_mart", "duplicate_postings", "orphan_accounts",
-    "default_rate_conversions", "rate_coverage_gaps", "form_101",
+    "default_rate_conversions", "rate_coverage_gaps", "form_101", "audit_detail_layer", "holiday_terms_mart", "circular_payments",
+    "likely_double_entries", "holiday_exposure_by_day", "account_history_cleanup", "form_101_summary",
 ]
 
 
