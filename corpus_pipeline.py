@@ -17,9 +17,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set lang to the language found; documents without any text in a known language go."""
+    """Set lang to the language found; documents without any text in a known language go. All stay if no document has a label."""
     jobs.prepare(spark)
     model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.select(*COLUMNS)
     found = docs.withColumn("found", language_id.identify(model, F.col("text")))
     return found.filter(F.col("found.lang") != language_id.UNDETERMINED).withColumn("lang", F.col("found.lang")).select(*COLUMNS)
 
