@@ -88,8 +88,9 @@ def byte_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     documents = _table(spark, source_dir, "documents")
-    sized = documents.select("doc_id", source_mix.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
-    taken, sources = source_mix.mix(sized, SOURCE_WEIGHTS)
+    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")
+    sized = documents.select("doc_id", source_mix.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"), text)
+    taken, sources = source_mix.mix(sized, SOURCE_WEIGHTS, chosen_by=F.coalesce("doc_id", "text"))
     totals = F.broadcast(spark.createDataFrame([(s, *x) for s, x in sources.items()], "source string, source_size long, target double"))
     return taken.join(totals, F.col("sources")[0].eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
 

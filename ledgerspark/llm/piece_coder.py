@@ -1,8 +1,14 @@
-"""SentencePiece encoding and decoding: the best-scoring pieces by one pass of an Aho-Corasick automaton."""
+"""SentencePiece encoding and decoding: one pass of an Aho-Corasick automaton over the pieces finds the model's own segmentation.
+
+At each position the output links name the pieces that end there. For a unigram model the best sum of scores is relaxed over them. For a
+merge (BPE) model, whose scores are only the order of its merges, the piece is taken that the merges would leave beside the last piece
+before it; there is exactly one.
+"""
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -12,12 +18,55 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: An unknown character scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: A worker remembers the ids of at most twice so many chunks.
-REMEMBERED = 1 << 18
+#: A worker that remembers the ids of more chunks than this forgets them all; so with pairs of pieces.
+REMEMBERED = 1 << 19
+LONG_CHUNK = 100
+
+
+class Merges:
+    """Which pieces of a merge model can stand side by side.
+
+    Pieces are known by their place in the order of merges, with single characters, which are there from the start, before all others.
+    """
+
+    def __init__(self, scores: dict[str, float]):
+        self.pieces = sorted(scores, key=lambda p: (len(p) > 1, -scores[p]))
+        self.place = {p: n for n, p in enumerate(self.pieces)}
+        self.halves: list[tuple[int, int] | None] = []
+        for n, piece in enumerate(self.pieces):
+            cuts = ((self.place.get(piece[:i], n), self.place.get(piece[i:], n)) for i in range(1, len(piece)))
+            self.halves.append(next((cut for cut in cuts if max(cut) < n and self._apart(*cut, n)), None))
+        self.known: dict[int, bool] = {}
+
+    def _apart(self, left: int, right: int, until: int) -> bool:
+        """Whether the two pieces at a boundary never merge before `until`.
+
+        Their own merges are undone from the last one back. At each step the two halves that then met at the boundary must not have had
+        an earlier merge than the one undone; of equal merges the left one goes first.
+        """
+        while True:
+            joined = self.place.get(self.pieces[left] + self.pieces[right])
+            if joined is not None and joined < until:
+                return False
+            halves = self.halves[left], self.halves[right]
+            if halves[0] and (left > right or not halves[1]):
+                left, until = halves[0][1], left
+            elif halves[1]:
+                right, until = halves[1][0], right + 1
+            else:
+                return True
+
+    def learn(self, left: int, right: int) -> bool:
+        """Whether two pieces can stand side by side; `known` then holds it under left * number of pieces + right."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found = self.known[left * len(self.pieces) + right] = self._apart(left, right, len(self.pieces))
+        return found
 
 
 class PieceCoder:
@@ -38,16 +87,19 @@ class PieceCoder:
         pieces = {names[i]: i for i in ids if not special[i]}
         self.scores = {x: vocabulary.get_score(i) for x, i in pieces.items()}
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.merges = None
+        if model_format.ModelProto.FromString(model).trainer_spec.model_type == model_format.TrainerSpec.BPE:
+            self.merges = Merges(self.scores)
+            self.ids = [pieces[p] for p in self.merges.pieces]
         self.automaton = ahocorasick.Automaton()
         for piece, i in pieces.items():
-            self.automaton.add_word(piece, (len(piece), self.scores[piece], i))
+            self.automaton.add_word(piece, (len(piece), self.scores[piece], self.merges.place[piece] if self.merges else i))
         self.automaton.make_automaton()
         self.out = [b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.out[i] = bytes([value])
         self.chunks = self._chunk_pattern(self.scores)
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _chunk_pattern(pieces: dict[str, float]) -> re.Pattern[str]:
@@ -57,10 +109,34 @@ class PieceCoder:
             return re.compile(f"{SPACE}|[^{SPACE}]+")
         return re.compile(f"[{alone}]| +[^ {alone}]*|[^ {alone}]+")
 
-    def best_pieces(self, chunk: str) -> list[int]:
-        """Ids of the pieces with the largest sum of scores; on ties the longest last piece wins."""
+    def piece_ids(self, chunk: str) -> list[int]:
         if chunk == SPACE:
             return [self.bytes[b] for b in SPACE.encode()]
+        return self.merged_pieces(chunk) if self.merges else self.best_pieces(chunk)
+
+    def merged_pieces(self, chunk: str) -> list[int]:
+        """Ids of the pieces that the model's merges leave."""
+        text, known, total = chunk.replace(" ", SPACE), self.merges.known.get, len(self.merges.pieces)
+        last = [-1] * (len(text) + 1)  # the piece that ends at each position; none where a character is no piece
+        for end, (length, _, piece) in self.automaton.iter(text):
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                if before >= 0:
+                    fits = known(before * total + piece)
+                    if fits is None:
+                        fits = self.merges.learn(before, piece)
+                    if not fits:
+                        continue
+                last[end + 1] = piece
+        ids, at = [], len(text)
+        while at:
+            piece = last[at]
+            ids.extend([self.ids[piece]] if piece >= 0 else [self.bytes[b] for b in reversed(text[at - 1].encode())])
+            at -= len(self.merges.pieces[piece]) if piece >= 0 else 1
+        return ids[::-1]
+
+    def best_pieces(self, chunk: str) -> list[int]:
+        """Ids of the pieces with the largest sum of scores; on ties the longest last piece wins."""
         text = chunk.replace(" ", SPACE)
         best, back = [0.0] + [-np.inf] * len(text), [(0, -1)] * (len(text) + 1)
         closed = 0
@@ -88,17 +164,17 @@ class PieceCoder:
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        parts = []
-        for chunk in self.chunks.findall(" " + text):
-            ids = self.known.get(chunk)
-            if ids is None:
-                ids = self.older.get(chunk) or np.array(self.best_pieces(chunk), np.int32).tobytes()
-                if len(self.known) >= REMEMBERED:  # chunks that are met again move on, the others are forgotten
-                    self.known, self.older = {}, self.known
-                if len(chunk) < 100:
-                    self.known[chunk] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        chunks = self.chunks.findall(" " + text)
+        new = [x for x in set(chunks) if x not in self.known]
+        for chunk in new:
+            self.known[chunk] = array("i", self.piece_ids(chunk)).tobytes()
+        found = np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
+        for chunk in new:
+            if len(chunk) >= LONG_CHUNK:
+                del self.known[chunk]
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of any ids; control pieces are left out, and bytes that are no UTF-8 are replaced by U+FFFD."""
@@ -124,7 +200,7 @@ def encode(model: bytes, text: Column) -> Column:
         coder = shared_coder(model)
         return pd.Series([coder.encode(x) if isinstance(x, str) else None for x in texts], dtype=object)
 
-    return ids(text)
+    return ids.asNondeterministic()(text)  # or Spark would encode a text again for each use of its ids
 
 
 def decode(model: bytes, ids: Column) -> Column:

@@ -100,18 +100,22 @@ def route(tokens: Mapping[Pattern, int], quotas: Mapping[str | None, int], max_r
     return taken
 
 
-def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = MAX_REPEATS, seed: int = SEED) -> tuple[DataFrame, dict[str | None, tuple[int, float]]]:
+def mix(
+    documents: DataFrame, weights: Sequence[float], max_repeats: int = MAX_REPEATS, seed: int = SEED, chosen_by: Column | None = None,
+) -> tuple[DataFrame, dict[str | None, tuple[int, float]]]:
     """How often a mix uses each document, and each source's size and target.
 
     `documents` has doc_id, size (long) and sources, an array of the sources that a document belongs to (nulls are a source of
     their own). Sources in code-point order, null last, take the weights in turn. The returned rows are doc_id, size,
     sources and taken, the words used with repeats counted. Whole documents are used, at most `max_repeats` times;
-    which of a group are used once more than the others depends on `seed` and doc_id only, so repeated rows are treated alike.
+    which of a group are used once more than the others depends on `seed` and `chosen_by` only, by default doc_id. Rows equal in it are
+    treated alike, so documents without doc_id need something else there, such as a hash of their text.
     A document without sources is not used.
 
     Only sums for each set of sources reach the driver, so their number must be moderate; documents stay in the cluster.
     """
-    rows, shares, sources = _plan(documents, weights, max_repeats, seed)
+    chosen_by = F.col("doc_id") if chosen_by is None else chosen_by
+    rows, shares, sources = _plan(documents.select("doc_id", "size", "sources", chosen_by.alias("chosen_by")), weights, max_repeats, seed)
     taken = (F.col("size") * _uses(F.col("place"))).alias("taken")
     return rows.join(F.broadcast(shares), "key").select("doc_id", "size", "sources", taken), sources
 
@@ -121,9 +125,10 @@ def with_copies(documents: DataFrame, doc_id: Column, size: Column, sources: Col
 
     The mix is carried over by sources and hash, not by doc_id, so rows that share a doc_id or have none stay single rows.
     """
-    _, shares, _ = _plan(documents.select(doc_id.alias("doc_id"), size.alias("size"), sources.alias("sources")), weights, max_repeats, seed)
-    keyed = documents.withColumn("key", _key(sources)).join(F.broadcast(shares), "key")
-    return keyed.withColumn("copies", _uses(_place(doc_id, seed))).drop("key", "limit")
+    _, shares, _ = _plan(documents.select(doc_id.alias("doc_id"), size.alias("size"), sources.alias("sources"), doc_id.alias("chosen_by")), weights, max_repeats, seed)
+    share = shares.select(F.col("key").alias("_key"), F.struct("copies", "limit").alias("_share"))
+    keyed = documents.withColumns({"_key": _key(sources), "_place": _place(doc_id, seed)}).join(F.broadcast(share), "_key")
+    return keyed.withColumn("copies", _uses(F.col("_place"), F.col("_share"))).drop("_key", "_place", "_share")
 
 
 def _key(sources: Column) -> Column:
@@ -134,14 +139,15 @@ def _place(doc_id: Column, seed: int) -> Column:
     return F.xxhash64(doc_id, F.lit(seed))
 
 
-def _uses(place: Column) -> Column:
+def _uses(place: Column, share: Column | None = None) -> Column:
     """How often a row joined with its share is used."""
-    return F.col("copies") + F.coalesce(place <= F.col("limit"), F.lit(False)).cast("long")
+    copies, limit = (F.col(c) if share is None else share[c] for c in ("copies", "limit"))
+    return copies + F.coalesce(place <= limit, F.lit(False)).cast("long")
 
 
 def _plan(documents: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> tuple[DataFrame, DataFrame, dict[str | None, tuple[int, float]]]:
     """The documents with key and place, the share of each key, and each source's size and target."""
-    key, place = _key(F.col("sources")), _place(F.col("doc_id"), seed)
+    key, place = _key(F.col("sources")), _place(F.col("chosen_by"), seed)
     rows = documents.select("doc_id", "size", "sources", key.alias("key"), place.alias("place")).checkpoint()
     groups = rows.groupBy("key").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     tokens = {tuple(sorted(set(g.sources or ()), key=_order)): g for g in groups}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,18 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 23
 
 
+def store_address(path: str) -> str:
+    """The address that pyarrow knows for a file that Spark lists: s3a:// and s3n:// are s3:// there, and blanks are escaped."""
+    scheme, found, rest = path.partition(":")
+    if not found:
+        return quote(path)
+    rest = quote(rest, safe="/:@")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest if rest.startswith('//') else '//' + rest}"
+
+
 def read_range(path: str, start: int, size: int) -> bytes:
     """Bytes of a file in any store that pyarrow reads by its address."""
-    scheme, _, rest = path.partition(":")
-    store, inner = fs.FileSystem.from_uri(f"{scheme}://{rest}" if rest and not rest.startswith("//") else path)
+    store, inner = fs.FileSystem.from_uri(store_address(path))
     with store.open_input_file(inner) as file:
         return file.read_at(size, start)
 

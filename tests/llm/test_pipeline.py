@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,3 +38,13 @@ def test_mix_repeats_rows_up_to_the_cap(spark):
     assert [uses[text] for _, text, _ in small] == [3] * 4
     assert sum(uses[text] for _, text, _ in large) == 104 - 12
     assert max(uses[text] for _, text, _ in large) == 1
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = table(spark, [(n, prose(n), "s") for n in range(5)])
+    assert corpus_pipeline.keep_known_languages(spark, rows.withColumn("lang", F.lit(None).cast("string")), "").count() == 5
+
+
+def test_encoded_pieces_come_with_their_number(spark):
+    row = corpus_pipeline.encode_pieces(spark, table(spark, [(1, "a b", "s")]), "").first()
+    assert row.n_pieces == len(row.pieces) > 0

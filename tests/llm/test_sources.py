@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import source_mix
-from ledgerspark.llm.token_files import document_lengths
+from ledgerspark.llm.token_files import document_lengths, store_address
 
 
 def test_targets_stop_at_the_cap():
@@ -54,3 +54,19 @@ def test_document_lengths(spark, tmp_path, block_bytes):
         (tmp_path / f"{n}.bin").write_bytes(np.concatenate([*parts, []]).astype("<u2").tobytes())
     found = document_lengths(spark, str(tmp_path), 2, block_bytes=block_bytes).collect()
     assert sorted((r.path.rpartition("/")[2], r.document, r.start, r.n_tokens, r.closed) for r in found) == expected
+
+
+def test_addresses_of_cluster_storage():
+    assert store_address("s3a://bucket/a b/part-0") == "s3://bucket/a%20b/part-0"
+    assert store_address("file:/tmp/a b") == "file:///tmp/a%20b" and store_address("hdfs://name:8020/x") == "hdfs://name:8020/x"
+
+
+def test_mix_without_ids_and_with_columns_of_its_own_names(spark):
+    """Documents without id are chosen by another column, and a user's columns named like the shares survive."""
+    rows = spark.createDataFrame([(None, f"made-up text {n}", 10, "ab"[n % 4 == 0], f"k{n}", n) for n in range(400)], "doc_id long, text string, size long, source string, key string, limit int")
+    chosen = F.xxhash64("text")
+    taken, sources = source_mix.mix(rows.select("doc_id", "size", F.array("source").alias("sources"), "text"), (1, 1), chosen_by=chosen)
+    found = {r.s: r.n for r in taken.groupBy(F.col("sources")[0].alias("s")).agg(F.sum("taken").alias("n")).collect()}
+    assert all(abs(found[s] - target) <= 10 for s, (_, target) in sources.items())
+    copied = source_mix.with_copies(rows, chosen, F.col("size"), F.array("source"), (1, 1))
+    assert copied.columns == [*rows.columns, "copies"] and copied.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == sum(found.values())
