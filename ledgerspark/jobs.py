@@ -37,7 +37,7 @@ from ledgerspark.operators import (
 from ledgerspark.operators.rates import daily_rates as resolve_daily_rates
 from ledgerspark.plans import load as load_plan
 from ledgerspark.plans import marts as mart_plan
-from ledgerspark.plans import reporting
+from ledgerspark.plans import reporting, statements
 from ledgerspark.sources import schemas
 from ledgerspark.sources.extracts import Extracts, bind_by_name, extract_path
 from ledgerspark.sources.schemas import (
@@ -282,6 +282,13 @@ def account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return balances.account_statement(seed, turn, t.accounts, start, end)
 
 
+def statement_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account statements as one text file per department; returns the manifest of the files."""
+    wh = Warehouse.fresh(spark, "statement_files")
+    statement = account_statement(spark, source_dir)
+    return statements.write_statement_files(wh, statement, Extracts(spark, source_dir).rd_account).drop("file_name")
+
+
 def month_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turnover and balance marts for January 2018; returns the balance mart with its seed day."""
     t = inputs(spark, source_dir)
@@ -684,3 +691,13 @@ def holiday_early_finish_model(spark: SparkSession, source_dir: str) -> DataFram
     rows = training.count()
     wh.replace(MODEL_INFO, spark.createDataFrame([(model_path, rows, dt.datetime.now().isoformat())], MODEL_INFO.schema))
     return scoring.score_early_finish(model, features.where(~even))
+
+
+FORECAST_DATES = tuple(dt.date(year, month, 1) for year in (2021, 2022) for month in range(1, 13))
+
+
+def holiday_early_end_forecast(spark: SparkSession, source_dir: str, dates: tuple[dt.date, ...] = FORECAST_DATES) -> DataFrame:
+    """Running loan holidays at each month's start with the chance of an early end, learned from what was recorded by then."""
+    from ledgerspark.operators import forecast
+
+    return forecast.early_end_forecast(Extracts(spark, source_dir).loan_holiday_log, dates)

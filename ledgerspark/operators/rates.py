@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import one_rate
 from ledgerspark.functions.temporal import clipped_days
 
 
@@ -57,3 +58,15 @@ def daily_rates(currencies: DataFrame, rates: DataFrame, start: dt.date, end: dt
     )
     found = resolved_rates(rates, start, end).select("currency_rk", "on_date", "rate")
     return days.join(found, ["currency_rk", "on_date"], "left").select("on_date", "currency_rk", "rate")
+
+
+def changed_rate_days(before: DataFrame, after: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Days of [start, end] on which some currency converts differently in two states of the rate table, in order.
+
+    No rate, or a NULL one, converts at 1.
+    """
+    old, new = (resolved_rates(r, start, end).select("currency_rk", "on_date", F.coalesce("rate", one_rate()).alias(name))
+                for r, name in ((before, "old"), (after, "new")))
+    both = old.join(new, ["currency_rk", "on_date"], "full_outer")
+    changed = both.where(F.coalesce("old", one_rate()) != F.coalesce("new", one_rate()))
+    return sorted(r["on_date"] for r in changed.select("on_date").distinct().collect())

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.ledger import side_sign
 from ledgerspark.operators.accounts import version_days
 from ledgerspark.operators.balances import balance_range, opening_balance
-from ledgerspark.operators.turnover import account_turnover
-from ledgerspark.sources.schemas import BALANCE_MART, TURNOVER_MART
+from ledgerspark.operators.merge import upsert_rows
+from ledgerspark.operators.rates import changed_rate_days
+from ledgerspark.operators.turnover import TURNOVER_COLUMNS, account_turnover, convert_turnover, rated_sums
+from ledgerspark.plans.load import upsert
+from ledgerspark.sources.schemas import BALANCE_MART, EXCHANGE_RATES, TURNOVER_MART
 from ledgerspark.sources.warehouse import Warehouse
 
 
@@ -205,3 +208,33 @@ def replace_turnover_days(
     subset = postings.where(F.col("oper_date").isin(*[F.lit(d) for d in wanted]))
     write_turnover_days(wh, account_turnover(subset, accounts, rates, wanted[0], wanted[-1]), wanted, "replace days")
     return stored_turnover(wh)
+
+
+def restate_corrected_rates(
+    wh: Warehouse, corrections: DataFrame, snapshot: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Take in corrected exchange rates and bring the rouble amounts of marts filled for [start, end] up to date.
+
+    ``corrections`` holds rows of the rate table, one per key. Turnover is converted again from the stored sums, so no posting
+    is read, and only on days on which some currency's rate differs. Balances are rolled again from the first of these days.
+    The rates are stored last: if the run is cut off, a second one finds the same days. Taking in the same rates twice changes
+    nothing. Returns the balance mart of [start - 1, end].
+    """
+    seed_day = start - dt.timedelta(days=1)
+    stored = wh.read(EXCHANGE_RATES)
+    rates = upsert_rows(stored, corrections, EXCHANGE_RATES.key)
+    days = changed_rate_days(stored, rates, seed_day, end)
+    if days:
+        if days[0] == seed_day:
+            write_balance_days(wh, opening_balance(snapshot, rates, seed_day), [seed_day], "rates restated")
+        first = max(days[0], start)
+        restated = [d for d in days if d >= start]
+        if restated:
+            sums = stored_turnover(wh).where(F.col("on_date").isin(*[F.lit(d) for d in restated])).select("on_date", "account_rk", "credit_amount", "debet_amount")
+            turnover = convert_turnover(rated_sums(sums, accounts, rates, first, end)).select(*TURNOVER_COLUMNS)
+            write_turnover_days(wh, turnover, restated, "rates restated")
+        rolled = balance_range(balances_on(wh, first - dt.timedelta(days=1)), stored_turnover(wh), accounts, first, end)
+        write_balance_days(wh, rolled, days_between(first, end), "rates restated")
+    upsert(wh, EXCHANGE_RATES, corrections)
+    wh.audit("restate_corrected_rates", "end", f"{len(days)} days with other rates")
+    return stored_balances(wh).where(F.col("on_date").between(F.lit(seed_day), F.lit(end)))

@@ -8,6 +8,7 @@ import validates the whole file before appending it to the copy table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,19 @@ def fill_form_101(wh: Warehouse, report_date: dt.date) -> DataFrame:
 def reissue_reports(wh: Warehouse, accounts: DataFrame, directory: DataFrame, report_dates: Sequence[dt.date]) -> DataFrame:
     """Recompute published periods from the current marts and store those that changed.
 
-    Returns the new version of each changed line. They are kept in a table of their own, since the report table then holds
-    the corrected lines. A period without changes is not rewritten.
+    Returns the new version of each changed line. They are kept in a table of their own, by issue, since the report table then
+    holds the corrected lines. A period without changes is not rewritten.
     """
+    issue = uuid.uuid4().hex[:12]
     wh.ensure(FORM_101_REISSUED)
     for report_date in report_dates:
         published = stored_period(wh, *report_period(report_date)).select(*FORM_101.columns)
         current = form_101(accounts, directory, stored_balances(wh), stored_turnover(wh), report_date).select(*FORM_101.columns)
-        changed = wh.append(FORM_101_REISSUED, current.exceptAll(published))
+        changed = wh.append(FORM_101_REISSUED, current.exceptAll(published).withColumn("issue", F.lit(issue)))
         if changed or not published.exceptAll(current).isEmpty():
             write_report(wh, current, report_date, "reissue")
         wh.audit("reissue", "changed", str(report_date), changed)
-    return wh.read(FORM_101_REISSUED)
+    return wh.read(FORM_101_REISSUED).where(F.col("issue") == issue).select(*FORM_101.columns)
 
 
 def export_report(wh: Warehouse, report: DataFrame, path: str) -> str:

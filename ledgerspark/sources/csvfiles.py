@@ -201,11 +201,14 @@ def read_positional(
     return typed.select(*[f.name for f in schema.fields])
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column as export text: dates as yyyy-MM-dd, decimals in plain notation."""
+def as_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every column but those to ``keep`` as export text: dates as yyyy-MM-dd, decimals in plain notation."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
+        if f.name in keep:
+            cols.append(c)
+            continue
         if isinstance(f.dataType, DateType):
             c = F.date_format(c, DATE_FORMAT)
         elif isinstance(f.dataType, DecimalType) and f.dataType.scale:
@@ -249,6 +252,22 @@ def write_single_csv(df: DataFrame, path: str, *, sep: str = ";", line_sep: str
     return path
 
 
+def write_file_per_value(df: DataFrame, folder: str, column: str, order: Sequence[str]) -> None:
+    """Write one text file for each value of ``column``, in a new folder: lines in the given order, in the format of :func:`write_single_csv`.
+
+    The column itself is in the folder names only. A file is one sequence of lines, so one task writes it; its sort spills
+    to disk, and nothing is held in memory whole.
+    """
+    ordered = df.repartition(column).sortWithinPartitions(column, *order)
+    (
+        as_text(ordered, keep=[column]).write.partitionBy(column).option("maxRecordsPerFile", 0)
+        .option("header", True).option("sep", ";").option("lineSep", "\r\n").option("encoding", "UTF-8")
+        .option("nullValue", "").option("emptyValue", "").option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
+
+
 def write_delimited(df: DataFrame, folder: str, *, sep: str, encoding: str = "UTF-8", header: bool = True) -> None:
     """Write ``df`` as delimited text files into a new folder (one file per task)."""
     (

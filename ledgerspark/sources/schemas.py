@@ -80,6 +80,11 @@ EXTRACTS: dict[str, StructType] = {
         ("loan_holiday_finish_flg", BooleanType()), ("loan_holiday_last_possible_date", DATE),
         ("effective_from_date", DATE), ("effective_to_date", DATE),
     ),
+    "loan_holiday_log": _struct(
+        ("deal_rk", KEY), ("loan_holiday_start_date", DATE), ("recorded_ts", TimestampNTZType()), ("loan_holiday_type_cd", STR),
+        ("loan_holiday_finish_date", DATE), ("product_rk", KEY), ("deal_sum", MONEY), ("loan_holiday_fact_finish_date", DATE),
+        ("loan_holiday_finish_flg", BooleanType()),
+    ),
     "product": _struct(
         ("product_rk", KEY), ("product_name", STR), ("effective_from_date", DATE), ("effective_to_date", DATE),
     ),
@@ -185,6 +190,13 @@ BALANCE_MART = TableSpec(
     partition_by=("on_date",),
 )
 
+STATEMENT_FILES = TableSpec("files", "account_statements", _struct(
+    ("on_date", DATE), ("account_rk", KEY), ("opening", MONEY), ("debet_amount", MONEY), ("credit_amount", MONEY), ("closing", MONEY),
+))
+STATEMENT_MANIFEST = TableSpec("files", "account_statements_manifest", _struct(
+    ("department_rk", KEY), ("accounts", KEY), ("row_count", KEY), ("debet_total", MONEY), ("credit_total", MONEY), ("file_name", STR),
+))
+
 _F101_MEASURES = [
     f"{measure}_{part}"
     for measure in ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -197,7 +209,7 @@ FORM_101 = TableSpec(
     partition_by=("from_date", "to_date"),
 )
 FORM_101_COPY = TableSpec("dm", "dm_f101_round_f_v2", FORM_101.schema)
-FORM_101_REISSUED = TableSpec("dm", "dm_f101_round_f_reissued", FORM_101.schema)
+FORM_101_REISSUED = TableSpec("dm", "dm_f101_round_f_reissued", StructType([StructField("issue", STR), *FORM_101.schema.fields]))
 FORM_101_MEASURES = tuple(_F101_MEASURES)
 
 DICT_CURRENCY = TableSpec("dm", "dict_currency", EXTRACTS["dict_currency"])

@@ -142,6 +142,15 @@ class Warehouse:
         names = [v for v in list_dirs(self.spark, self.path(spec)) if _VERSION.fullmatch(v)]
         return f"{kind}{max((int(v[1:]) for v in names), default=0) + 1:06d}"
 
+    def new_version(self, spec: TableSpec) -> str:
+        """The folder for the next version of a table whose files the caller writes in a format of its own."""
+        return f"{self.path(spec)}/{self._next_version(spec)}"
+
+    def current_version(self, spec: TableSpec) -> str | None:
+        """The folder of the latest committed version."""
+        versions = self._versions(spec)
+        return f"{self.path(spec)}/{versions[-1]}" if versions else None
+
     def exists(self, spec: TableSpec) -> bool:
         if spec.partition_by:
             return path_exists(self.spark, f"{self.path(spec)}/_SUCCESS") or bool(list_dirs(self.spark, self.path(spec)))
