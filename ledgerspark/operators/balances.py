@@ -5,14 +5,15 @@ row for yesterday) plus its signed turnover of the day, the sign coming from
 the side of the version valid on d. A day-by-day loop would need one job per
 day. Here the whole range is one plan:
 
-1. every account version is clipped to the range; turnover and seed rows are
-   unioned in as spans of one day, and the union is shuffled once, by account;
-2. behind the shuffle each span is expanded to its days, and the latest-starting
-   version wins a day; the per-day grouping and the windows reuse the partitioning;
-3. ``day - row_number()`` labels each unbroken run of valid days, and a running
-   sum of signed turnover inside the run gives the balance. Only a run that
-   starts on the first day of the range inherits the seed; any other run
-   restarts from 0, and turnover on days without a valid version is lost.
+1. the versions of an account are turned into spans that do not overlap, each with the
+   latest-starting version; days with turnover and the seed are unioned in, and the union
+   is shuffled once, by account;
+2. spans without a gap between them form a run, and a running sum of signed turnover
+   inside the run gives the balance. Only a run that starts on the first day of the range
+   inherits the seed; any other run restarts from 0, and turnover on days without a valid
+   version is lost;
+3. a balance holds until the next change, so its row is expanded to days last. Sorts and
+   windows hold only the changes, however many days the range has.
 
 A window partition holds at most one row per account and day, so a busy account
 never makes a large task: its postings were already reduced to daily sums.
@@ -60,7 +61,25 @@ def _value_snapshot(rows: DataFrame, rates: DataFrame, day: dt.date) -> DataFram
     )
 
 
-def _signed_days(
+def _version_spans(accounts: DataFrame, start: dt.date, end: dt.date, carry: Sequence[str]) -> DataFrame:
+    """Per account the spans of [start, end] in which one version is in force, the latest-starting of those valid.
+
+    Columns: account_rk, on_date (the first day), last_day and version (char_type and the ``carry`` columns).
+    """
+    first_day = F.greatest(F.col("data_actual_date"), F.lit(start))
+    last_day = F.least(F.col("data_actual_end_date"), F.lit(end))
+    dated = F.col("data_actual_date").isNotNull() & F.col("data_actual_end_date").isNotNull()
+    version = F.struct(F.col("data_actual_date").alias("version_from"), first_day.alias("first_day"), last_day.alias("last_day"), F.struct("char_type", *carry).alias("version"))
+    by_account = accounts.where(dated & (first_day <= last_day)).groupBy("account_rk").agg(F.collect_set(version).alias("versions"))
+    bounds = F.flatten(F.transform("versions", lambda v: F.array(v["first_day"], F.date_add(v["last_day"], 1))))
+    cuts = by_account.select("account_rk", "versions", F.array_sort(F.array_distinct(bounds)).alias("cuts"))
+    spans = cuts.select("account_rk", "versions", F.inline(F.arrays_zip(
+        F.col("cuts").alias("on_date"), F.transform(F.slice("cuts", F.lit(2), F.size("cuts")), lambda d: F.date_sub(d, 1)).alias("last_day"))).alias("on_date", "last_day"))
+    in_force = F.array_max(F.filter("versions", lambda v: (v["first_day"] <= F.col("on_date")) & (F.col("on_date") <= v["last_day"])))
+    return spans.where(F.col("last_day").isNotNull()).select("account_rk", "on_date", "last_day", in_force["version"].alias("version")).where(F.col("version").isNotNull())
+
+
+def _changes(
     seed: DataFrame,
     seed_day: dt.date,
     turnover: DataFrame,
@@ -71,53 +90,52 @@ def _signed_days(
     passive: str,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per account and day of [start, end] on which a version with a known side is valid.
+    """The days of [start, end] on which an account has turnover, the seed or another version, if a version with a known side is valid.
 
-    Holds the day's summed turnover, the sign and the ``carry`` columns of the
-    version in force, delta and delta_rub (the signed turnover), the seed's
-    amounts on ``seed_day``, and run, which is equal for days without a gap between them.
+    Holds the day's summed turnover, the sign and the ``carry`` columns of the version in force, delta and delta_rub
+    (the signed turnover), the seed's amounts on ``seed_day``, last_day (the last day before the next change or gap), and
+    run_start, the first day of the run of days without a gap.
     """
-    version = F.struct("char_type", *carry).alias("version")
-    no_version = F.lit(None).cast(accounts.select(version).schema["version"].dataType).alias("version")
-    no_start = F.lit(None).cast("date").alias("version_from")
+    spans = _version_spans(accounts, start, end, carry).withColumn("sign", side_sign("version.char_type", active, passive)).where(F.col("sign").isNotNull())
+    span = F.struct("last_day", "sign", "version").alias("span")
+    no_span = F.lit(None).cast(spans.select(span).schema["span"].dataType).alias("span")
     no_amounts = [F.lit(None).cast(MONEY).alias(c) for c in _AMOUNTS]
     no_seed = [F.lit(None).cast(MONEY).alias("seed_out"), F.lit(None).cast(MONEY).alias("seed_rub")]
-    first_day = F.greatest(F.col("data_actual_date"), F.lit(start))
-    last_day = F.least(F.col("data_actual_end_date"), F.lit(end))
-    dated = F.col("data_actual_date").isNotNull() & F.col("data_actual_end_date").isNotNull()
-    version_rows = accounts.where(dated & (first_day <= last_day)).select(
-        "account_rk", first_day.alias("first_day"), last_day.alias("last_day"),
-        F.col("data_actual_date").alias("version_from"), version, *no_amounts, *no_seed,
-    )
+    span_rows = spans.select("account_rk", "on_date", span, *no_amounts, *no_seed)
     turnover_rows = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end))).select(
-        "account_rk", F.col("on_date").alias("first_day"), F.col("on_date").alias("last_day"),
-        no_start, no_version, *[to_money(c).alias(c) for c in _AMOUNTS], *no_seed,
+        "account_rk", "on_date", no_span, *[to_money(c).alias(c) for c in _AMOUNTS], *no_seed,
     )
     seed_rows = seed.select(
-        "account_rk", F.lit(seed_day).alias("first_day"), F.lit(seed_day).alias("last_day"),
-        no_start, no_version, *no_amounts,
+        "account_rk", F.lit(seed_day).alias("on_date"), no_span, *no_amounts,
         to_money("balance_out").alias("seed_out"), to_money("balance_out_rub").alias("seed_rub"),
     )
-    facts = version_rows.unionByName(turnover_rows).unionByName(seed_rows).repartition("account_rk")
-    daily = facts.withColumn("on_date", F.explode(F.sequence("first_day", "last_day")))
-
-    per_day = daily.groupBy("account_rk", "on_date").agg(
-        F.max_by("version", "version_from").alias("version"),
+    facts = span_rows.unionByName(turnover_rows).unionByName(seed_rows).repartition("account_rk")
+    per_day = facts.groupBy("account_rk", "on_date").agg(
+        F.max("span").alias("span"),
         *[F.coalesce(F.sum(c), zero()).cast(MONEY).alias(c) for c in _AMOUNTS],
         F.sum("seed_out").alias("seed_out"),
         F.sum("seed_rub").alias("seed_rub"),
     )
-    days = per_day.select(
-        "account_rk", "on_date", side_sign("version.char_type", active, passive).alias("sign"),
-        *[F.col("version")[c].alias(c) for c in carry], *_AMOUNTS, "seed_out", "seed_rub",
-    ).where(F.col("sign").isNotNull())
     by_account = Window.partitionBy("account_rk").orderBy("on_date")
+    held = per_day.withColumn("span", F.last("span", ignorenulls=True).over(by_account)).where(F.col("on_date") <= F.col("span.last_day"))
+    before = F.lag("span.last_day").over(by_account)
+    opens = F.when(before.isNull() | (before < F.date_sub("on_date", 1)), F.col("on_date"))
+    days = held.select(
+        "account_rk", "on_date", F.least(F.col("span.last_day"), F.date_sub(F.lead("on_date").over(by_account), 1)).alias("last_day"),
+        opens.alias("_opens"), "span.sign", *[F.col("span.version")[c].alias(c) for c in carry], *_AMOUNTS, "seed_out", "seed_rub",
+    )
     return days.select(
         "*",
-        F.date_sub(F.col("on_date"), F.row_number().over(by_account)).alias("run"),
+        F.last("_opens", ignorenulls=True).over(by_account).alias("run_start"),
         (F.col("sign") * (F.col("debet_amount") - F.col("credit_amount"))).cast(MONEY).alias("delta"),
         (F.col("sign") * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(MONEY).alias("delta_rub"),
-    )
+    ).drop("_opens")
+
+
+def _each_day(changes: DataFrame) -> DataFrame:
+    """Every day from a change to its last_day, as on_date; ``changed`` is the day of the change itself."""
+    others = [c for c in changes.columns if c not in ("on_date", "last_day")]
+    return changes.select(F.col("on_date").alias("changed"), *others, F.explode(F.sequence("on_date", "last_day")).alias("on_date"))
 
 
 def roll_balances(
@@ -142,29 +160,29 @@ def roll_balances(
     opening_rub (the previous day's balance, NULL when there is none), and the
     ``carry`` columns of the account version in force that day.
     """
-    days = _signed_days(seed, start, turnover, accounts, start, end, active, passive, carry)
-    run_all = Window.partitionBy("account_rk", "run")
-    run_so_far = run_all.orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    first_day = F.min("on_date").over(run_all)
-    inherits = first_day == F.lit(start)
-    base = F.when(inherits, F.coalesce(F.max("seed_out").over(run_all), zero())).otherwise(zero())
-    base_rub = F.when(inherits, F.coalesce(F.max("seed_rub").over(run_all), zero())).otherwise(zero())
-
-    rolled = days.select(
-        "on_date", "account_rk", "sign", *carry, *_AMOUNTS, "seed_out", "seed_rub", "delta", "delta_rub",
-        first_day.alias("run_start"),
+    changes = _changes(seed, start, turnover, accounts, start, end, active, passive, carry)
+    run_so_far = Window.partitionBy("account_rk", "run_start").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    inherits = F.col("run_start") == F.lit(start)
+    base = F.when(inherits, F.coalesce(F.max("seed_out").over(run_so_far), zero())).otherwise(zero())
+    base_rub = F.when(inherits, F.coalesce(F.max("seed_rub").over(run_so_far), zero())).otherwise(zero())
+
+    rolled = _each_day(changes.select(
+        "on_date", "last_day", "account_rk", "sign", *carry, *_AMOUNTS, "seed_out", "seed_rub", "delta", "delta_rub", "run_start",
         (base + F.sum("delta").over(run_so_far)).cast(MONEY).alias("balance_out"),
         (base_rub + F.sum("delta_rub").over(run_so_far)).cast(MONEY).alias("balance_out_rub"),
-    )
+    ))
+    moved = F.col("on_date") == F.col("changed")
     is_start = F.col("on_date") == F.lit(start)
     continues = F.col("run_start") < F.col("on_date")
+
+    def opening(seed_amount: str, balance: str, delta: str) -> Column:
+        before = F.when(moved, F.col(balance) - F.col(delta)).otherwise(F.col(balance))
+        return F.when(is_start, F.col(seed_amount)).when(continues, before).cast(MONEY)
+
     return rolled.select(
-        "on_date", "account_rk", "balance_out", "balance_out_rub", "sign", *_AMOUNTS,
-        F.when(is_start, F.col("seed_out"))
-        .when(continues, F.col("balance_out") - F.col("delta")).cast(MONEY).alias("opening"),
-        F.when(is_start, F.col("seed_rub"))
-        .when(continues, F.col("balance_out_rub") - F.col("delta_rub")).cast(MONEY).alias("opening_rub"),
+        "on_date", "account_rk", "balance_out", "balance_out_rub", "sign", *[F.when(moved, F.col(c)).otherwise(zero()).alias(c) for c in _AMOUNTS],
+        opening("seed_out", "balance_out", "delta").alias("opening"), opening("seed_rub", "balance_out_rub", "delta_rub").alias("opening_rub"),
         *carry,
     )
 
@@ -208,16 +226,17 @@ def balances_back(
     :func:`roll_balances`. An account has rows back to the first day from which on
     it always has a valid version, and none if its snapshot balance is NULL.
     """
-    days = _signed_days(snapshot, snapshot_day, turnover, accounts, start, snapshot_day, active, passive)
-    run = Window.partitionBy("account_rk", "run")
+    changes = _changes(snapshot, snapshot_day, turnover, accounts, start, snapshot_day, active, passive)
+    run = Window.partitionBy("account_rk", "run_start")
     later = run.orderBy("on_date").rowsBetween(1, Window.unboundedFollowing)
 
     def back(seed: str, delta: str) -> Column:
         return (F.max(seed).over(run) - F.coalesce(F.sum(delta).over(later), zero())).cast(MONEY)
 
-    rolled = days.select("on_date", "account_rk", back("seed_out", "delta").alias("balance_out"),
-                         back("seed_rub", "delta_rub").alias("balance_out_rub"))
-    return rolled.where(F.col("balance_out").isNotNull() & F.col("on_date").between(F.lit(start), F.lit(end)))
+    rolled = changes.select("on_date", "last_day", "account_rk", back("seed_out", "delta").alias("balance_out"),
+                            back("seed_rub", "delta_rub").alias("balance_out_rub"))
+    kept = _each_day(rolled.where(F.col("balance_out").isNotNull())).select(*BALANCE_COLUMNS)
+    return kept.where(F.col("on_date").between(F.lit(start), F.lit(end)))
 
 
 def revalued(balances: DataFrame, rates: DataFrame, day: dt.date) -> DataFrame:
