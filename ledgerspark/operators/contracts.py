@@ -87,9 +87,13 @@ def check_rate_contract(raw_rates: DataFrame) -> DataFrame:
 
 
 def _unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """The column's values that `known` (one column) lacks. Values are reduced before the join, so a busy account counts once a task."""
+    """The column's values that `known` (one column) lacks. Values are reduced before the join, so a busy account counts once a task.
+
+    They are dealt out anew, so that Spark knows their number before it joins them to the rows: few are broadcast, and for many
+    the rows of a busy account are split over tasks.
+    """
     given = rows.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    return given.join(known.toDF("_value").distinct(), "_value", "left_anti")
+    return given.join(known.toDF("_value").distinct(), "_value", "left_anti").hint("rebalance")
 
 
 def faults(raw: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
