@@ -34,6 +34,8 @@ from ledgerspark.operators.rates import resolved_rates
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 
 _AMOUNTS = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
+#: Debits less credits, taken before the shuffle: where only balances are asked for, Spark then drops the four amounts from it.
+_NET = {"net": ("debet_amount", "credit_amount"), "net_rub": ("debet_amount_rub", "credit_amount_rub")}
 
 
 def opening_balance(snapshot: DataFrame, rates: DataFrame, on_date: dt.date) -> DataFrame:
@@ -99,11 +101,12 @@ def _changes(
     spans = _version_spans(accounts, start, end, carry).withColumn("sign", side_sign("version.char_type", active, passive)).where(F.col("sign").isNotNull())
     span = F.struct("last_day", "sign", "version").alias("span")
     no_span = F.lit(None).cast(spans.select(span).schema["span"].dataType).alias("span")
-    no_amounts = [F.lit(None).cast(MONEY).alias(c) for c in _AMOUNTS]
+    no_amounts = [F.lit(None).cast(MONEY).alias(c) for c in (*_AMOUNTS, *_NET)]
+    net = [(F.coalesce(to_money(debit), zero()) - F.coalesce(to_money(credit), zero())).cast(MONEY).alias(c) for c, (debit, credit) in _NET.items()]
     no_seed = [F.lit(None).cast(MONEY).alias("seed_out"), F.lit(None).cast(MONEY).alias("seed_rub")]
     span_rows = spans.select("account_rk", "on_date", span, *no_amounts, *no_seed)
     turnover_rows = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end))).select(
-        "account_rk", "on_date", no_span, *[to_money(c).alias(c) for c in _AMOUNTS], *no_seed,
+        "account_rk", "on_date", no_span, *[to_money(c).alias(c) for c in _AMOUNTS], *net, *no_seed,
     )
     seed_rows = seed.select(
         "account_rk", F.lit(seed_day).alias("on_date"), no_span, *no_amounts,
@@ -112,7 +115,7 @@ def _changes(
     facts = span_rows.unionByName(turnover_rows).unionByName(seed_rows).repartition("account_rk")
     per_day = facts.groupBy("account_rk", "on_date").agg(
         F.max("span").alias("span"),
-        *[F.coalesce(F.sum(c), zero()).cast(MONEY).alias(c) for c in _AMOUNTS],
+        *[F.coalesce(F.sum(c), zero()).cast(MONEY).alias(c) for c in (*_AMOUNTS, *_NET)],
         F.sum("seed_out").alias("seed_out"),
         F.sum("seed_rub").alias("seed_rub"),
     )
@@ -122,14 +125,14 @@ def _changes(
     opens = F.when(before.isNull() | (before < F.date_sub("on_date", 1)), F.col("on_date"))
     days = held.select(
         "account_rk", "on_date", F.least(F.col("span.last_day"), F.date_sub(F.lead("on_date").over(by_account), 1)).alias("last_day"),
-        opens.alias("_opens"), "span.sign", *[F.col("span.version")[c].alias(c) for c in carry], *_AMOUNTS, "seed_out", "seed_rub",
+        opens.alias("_opens"), "span.sign", *[F.col("span.version")[c].alias(c) for c in carry], *_AMOUNTS, *_NET, "seed_out", "seed_rub",
     )
     return days.select(
         "*",
         F.last("_opens", ignorenulls=True).over(by_account).alias("run_start"),
-        (F.col("sign") * (F.col("debet_amount") - F.col("credit_amount"))).cast(MONEY).alias("delta"),
-        (F.col("sign") * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(MONEY).alias("delta_rub"),
-    ).drop("_opens")
+        (F.col("sign") * F.col("net")).cast(MONEY).alias("delta"),
+        (F.col("sign") * F.col("net_rub")).cast(MONEY).alias("delta_rub"),
+    ).drop("_opens", *_NET)
 
 
 def _each_day(changes: DataFrame) -> DataFrame:
