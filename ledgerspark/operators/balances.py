@@ -81,6 +81,12 @@ def _version_spans(accounts: DataFrame, start: dt.date, end: dt.date, carry: Seq
     return spans.where(F.col("last_day").isNotNull()).select("account_rk", "on_date", "last_day", in_force["version"].alias("version")).where(F.col("version").isNotNull())
 
 
+def rows_by_day(accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """How many balances :func:`balance_range` gives on each day of [start, end] that has any: on_date, rows."""
+    spans = _version_spans(accounts, start, end, []).where(side_sign("version.char_type").isNotNull())
+    return spans.select(F.explode(F.sequence("on_date", "last_day")).alias("on_date")).groupBy("on_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def _changes(
     seed: DataFrame,
     seed_day: dt.date,

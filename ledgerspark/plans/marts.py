@@ -14,9 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.ledger import side_sign
-from ledgerspark.operators.accounts import version_days
-from ledgerspark.operators.balances import balance_range, opening_balance
+from ledgerspark.operators.balances import balance_range, opening_balance, rows_by_day
 from ledgerspark.operators.merge import upsert_rows
 from ledgerspark.operators.rates import changed_rate_days
 from ledgerspark.operators.turnover import TURNOVER_COLUMNS, account_turnover, convert_turnover, rated_sums
@@ -108,11 +106,7 @@ def last_complete_day(wh: Warehouse, accounts: DataFrame, start: dt.date, end: d
     valid version and a known side that day. Returns start - 1 when even the
     first day is incomplete.
     """
-    expected = (
-        version_days(accounts, start, end, ["char_type"])
-        .where(side_sign("char_type").isNotNull())
-        .groupBy("on_date").agg(F.count(F.lit(1)).alias("expected"))
-    )
+    expected = rows_by_day(accounts, start, end).withColumnRenamed("rows", "expected")
     actual = (
         stored_balances(wh).where(F.col("on_date").between(F.lit(start), F.lit(end)))
         .groupBy("on_date").agg(F.count(F.lit(1)).alias("actual"))

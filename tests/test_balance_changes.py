@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerspark.functions.ledger import ACTIVE, PASSIVE
 from ledgerspark.operators import balances
+from ledgerspark.operators.accounts import version_for_day
+from ledgerspark.sources.schemas import BALANCE_MART
+from ledgerspark.sources.warehouse import Warehouse, by_slice
 
 START, END = dt.date(2018, 1, 1), dt.date(2018, 12, 31)
 
@@ -43,3 +48,36 @@ def test_sorts_and_windows_hold_changes_not_days(spark):
     plan = rolled._jdf.queryExecution().optimizedPlan().toString().splitlines()
     expands = [n for n, line in enumerate(plan) if "Generate explode(sequence(" in line]
     assert expands and expands[0] < min(n for n, line in enumerate(plan) if "Window" in line or "Aggregate" in line)
+
+
+def test_expected_rows_of_a_day_are_those_that_balances_have(spark):
+    seed, turnover, accounts = tables(spark)
+    rolled = balances.balance_range(seed, turnover, accounts, START, END).groupBy("on_date").count()
+    assert {tuple(r) for r in balances.rows_by_day(accounts, START, END).collect()} == {tuple(r) for r in rolled.collect()}
+
+
+def test_each_turnover_row_takes_the_version_of_its_day(spark):
+    accounts = tables(spark)[2]
+    keys = spark.createDataFrame([(day(n), a, n) for n, a in ((120, 2), (120, 2), (50, 2), (250, 2), (5, 9))], "on_date date, account_rk long, n long")
+    found = version_for_day(keys, accounts, ["char_type", "data_actual_date"]).collect()
+    assert sorted((r.n, r.account_rk, r.char_type, r.data_actual_date) for r in found if r.char_type) == [
+        (50, 2, ACTIVE, dt.date(2017, 1, 1)), (120, 2, PASSIVE, day(100)), (120, 2, PASSIVE, day(100)), (250, 2, PASSIVE, day(300))]
+    assert [(r.n, r.data_actual_date) for r in found if r.char_type is None] == [(5, None)]
+
+
+def test_neighbouring_days_of_a_mart_are_shuffled_together(spark):
+    wh = Warehouse.fresh(spark, "neighbouring-days-test")
+    days = [day(n) for n in range(28)]
+    rows = spark.createDataFrame([(d, a, Decimal(a), None) for d in days for a in range(3)], BALANCE_MART.schema)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, False)
+    try:
+        tasks = {(d - dt.date(1970, 1, 1)).days // 7: set() for d in days}
+        for d, task in by_slice(BALANCE_MART, rows).select("on_date", F.spark_partition_id()).collect():
+            tasks[(d - dt.date(1970, 1, 1)).days // 7].add(task)
+    finally:
+        spark.conf.unset(coalesce)
+    assert {len(found) for found in tasks.values()} == {1}
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert wh.replace_slices(BALANCE_MART, rows, days)["per_slice"] == {d: 3 for d in days}
+    assert wh.read(BALANCE_MART).exceptAll(rows).isEmpty() and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
