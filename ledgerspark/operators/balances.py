@@ -105,7 +105,7 @@ def _changes(
     run_start, the first day of the run of days without a gap.
     """
     spans = _version_spans(accounts, start, end, carry).withColumn("sign", side_sign("version.char_type", active, passive)).where(F.col("sign").isNotNull())
-    span = F.struct("last_day", "sign", "version").alias("span")
+    span = F.struct("last_day", "sign", *[F.col("version")[c].alias(c) for c in carry]).alias("span")
     no_span = F.lit(None).cast(spans.select(span).schema["span"].dataType).alias("span")
     no_amounts = [F.lit(None).cast(MONEY).alias(c) for c in (*_AMOUNTS, *_NET)]
     net = [(F.coalesce(to_money(debit), zero()) - F.coalesce(to_money(credit), zero())).cast(MONEY).alias(c) for c, (debit, credit) in _NET.items()]
@@ -131,7 +131,7 @@ def _changes(
     opens = F.when(before.isNull() | (before < F.date_sub("on_date", 1)), F.col("on_date"))
     days = held.select(
         "account_rk", "on_date", F.least(F.col("span.last_day"), F.date_sub(F.lead("on_date").over(by_account), 1)).alias("last_day"),
-        opens.alias("_opens"), "span.sign", *[F.col("span.version")[c].alias(c) for c in carry], *_AMOUNTS, *_NET, "seed_out", "seed_rub",
+        opens.alias("_opens"), "span.sign", *[F.col("span")[c].alias(c) for c in carry], *_AMOUNTS, *_NET, "seed_out", "seed_rub",
     )
     return days.select(
         "*",
@@ -170,16 +170,18 @@ def roll_balances(
     ``carry`` columns of the account version in force that day.
     """
     changes = _changes(seed, start, turnover, accounts, start, end, active, passive, carry)
-    run_so_far = Window.partitionBy("account_rk", "run_start").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The order of the account's changes serves all sums: what a run adds up to is the account's total less that before the run.
+    so_far = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    inherits = F.col("run_start") == F.lit(start)
-    base = F.when(inherits, F.coalesce(F.max("seed_out").over(run_so_far), zero())).otherwise(zero())
-    base_rub = F.when(inherits, F.coalesce(F.max("seed_rub").over(run_so_far), zero())).otherwise(zero())
+    def balance(seed_amount: str, delta: str) -> Column:
+        before_run = F.last(F.when(F.col("on_date") == F.col("run_start"), F.col(f"_{delta}") - F.col(delta)), ignorenulls=True).over(so_far)
+        base = F.when(F.col("run_start") == F.lit(start), F.max(seed_amount).over(so_far))
+        return (F.coalesce(base, zero()) + F.col(f"_{delta}") - before_run).cast(MONEY)
 
-    rolled = _each_day(changes.select(
+    totals = changes.select("*", *[F.sum(delta).over(so_far).alias(f"_{delta}") for delta in ("delta", "delta_rub")])
+    rolled = _each_day(totals.select(
         "on_date", "last_day", "account_rk", "sign", *carry, *_AMOUNTS, "seed_out", "seed_rub", "delta", "delta_rub", "run_start",
-        (base + F.sum("delta").over(run_so_far)).cast(MONEY).alias("balance_out"),
-        (base_rub + F.sum("delta_rub").over(run_so_far)).cast(MONEY).alias("balance_out_rub"),
+        balance("seed_out", "delta").alias("balance_out"), balance("seed_rub", "delta_rub").alias("balance_out_rub"),
     ))
     moved = F.col("on_date") == F.col("changed")
     is_start = F.col("on_date") == F.lit(start)

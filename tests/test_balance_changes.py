@@ -50,6 +50,14 @@ def test_sorts_and_windows_hold_changes_not_days(spark):
     assert expands and expands[0] < min(n for n, line in enumerate(plan) if "Window" in line or "Aggregate" in line)
 
 
+def test_one_order_of_changes_serves_all_sums(spark):
+    rolled = balances.balance_range(*tables(spark), START, END)
+    rolled.collect()
+    plan = rolled._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    windows = {line.rpartition("], [")[0].rpartition("], [")[2] for line in plan.splitlines() if "Window [" in line}
+    assert len(windows) == 1 and "run_start" not in windows.pop()
+
+
 def test_expected_rows_of_a_day_are_those_that_balances_have(spark):
     seed, turnover, accounts = tables(spark)
     rolled = balances.balance_range(seed, turnover, accounts, START, END).groupBy("on_date").count()
