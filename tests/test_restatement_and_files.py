@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.operators import forecast
 from ledgerspark.plans import marts, reporting, statements
+from ledgerspark.sources.csvfiles import in_line_ranges, write_file_per_value
 from ledgerspark.sources.schemas import BALANCE_MART, EXCHANGE_RATES, EXTRACTS, STATEMENT_FILES, TURNOVER_MART
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -67,6 +68,22 @@ def test_statement_files_are_sorted_whole_and_replaced_by_a_rerun(spark):
     assert statements.read_statement_files(wh).select(*columns).exceptAll(statement).isEmpty()
 
 
+def test_lines_of_a_large_file_are_sorted_by_several_tasks(spark, tmp_path):
+    rows = spark.range(4000).select(F.floor(F.col("id") % 1000 / 999).alias("k"), F.xxhash64("id").alias("line"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, False)
+    try:
+        tasks = in_line_ranges(rows, "k", ["line"]).where("k = 0").groupBy(F.spark_partition_id().alias("task")).agg(F.min("line"), F.max("line")).orderBy("task").collect()
+        write_file_per_value(rows, f"file://{tmp_path}/files", "k", ["line"])
+    finally:
+        spark.conf.unset(coalesce)
+    bounds = [x for r in tasks for x in r[1:]]
+    assert len(tasks) > 2 and bounds == sorted(bounds)
+    found = {p.parent.name: p.read_bytes().decode().split("\r\n") for p in tmp_path.glob("files/*/*.csv")}
+    expected = {f"k={k}": ["line", *[str(r.line) for r in rows.where(F.col("k") == k).orderBy("line").collect()], ""] for k in (0, 1)}
+    assert found == expected and sorted(p.name for p in tmp_path.glob("files/*")) == ["_SUCCESS", "k=0", "k=1"]
+
+
 def test_a_second_reissue_returns_only_its_own_lines(spark, sf_small, filled):
     t, date = filled[1], dt.date(2018, 2, 1)
     wh = Warehouse.fresh(spark, "reissue-test")
