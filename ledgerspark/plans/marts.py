@@ -37,7 +37,7 @@ def write_turnover_days(wh: Warehouse, turnover: DataFrame, days: list[dt.date],
 def write_balance_days(wh: Warehouse, balances: DataFrame, days: list[dt.date], job: str = "balances") -> None:
     if not days:
         return
-    wh.audit_slices(job, BALANCE_MART, wh.replace_slices(BALANCE_MART, balances, days)["per_slice"])
+    wh.audit_slices(job, BALANCE_MART, wh.replace_slices(BALANCE_MART, balances, days, by_account=True)["per_slice"])
 
 
 def stored_turnover(wh: Warehouse) -> DataFrame:

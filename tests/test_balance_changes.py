@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.ledger import ACTIVE, PASSIVE
 from ledgerspark.operators import balances
 from ledgerspark.operators.accounts import version_for_day
+from ledgerspark.plans import marts
 from ledgerspark.sources.schemas import BALANCE_MART
 from ledgerspark.sources.warehouse import Warehouse, by_slice
 
@@ -89,3 +90,13 @@ def test_neighbouring_days_of_a_mart_are_shuffled_together(spark):
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
     assert wh.replace_slices(BALANCE_MART, rows, days)["per_slice"] == {d: 3 for d in days}
     assert wh.read(BALANCE_MART).exceptAll(rows).isEmpty() and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_tasks_that_hold_whole_accounts_write_their_share_of_every_day(spark):
+    wh = Warehouse.fresh(spark, "whole-accounts-test")
+    days = [day(n) for n in range(3)]
+    rows = spark.createDataFrame([(d, a, Decimal(a), None) for d in days for a in range(40)], BALANCE_MART.schema).repartition(3, "account_rk")
+    marts.write_balance_days(wh, rows, days)
+    stored = wh.read(BALANCE_MART)
+    files = stored.groupBy("on_date").agg(F.countDistinct("_metadata.file_path").alias("n")).collect()
+    assert [r.n for r in files] == [3, 3, 3] and stored.exceptAll(rows).isEmpty() and stored.count() == 120
