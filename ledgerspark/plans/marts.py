@@ -31,7 +31,7 @@ def write_turnover_days(wh: Warehouse, turnover: DataFrame, days: list[dt.date],
     """Replace the given days of the turnover mart; days without rows end empty."""
     if not days:
         return
-    wh.audit_slices(job, TURNOVER_MART, wh.replace_slices(TURNOVER_MART, turnover, days)["per_slice"])
+    wh.audit_slices(job, TURNOVER_MART, wh.replace_slices(TURNOVER_MART, turnover, days, by_account=True)["per_slice"])
 
 
 def write_balance_days(wh: Warehouse, balances: DataFrame, days: list[dt.date], job: str = "balances") -> None:
