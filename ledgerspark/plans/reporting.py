@@ -59,16 +59,18 @@ def reissue_reports(wh: Warehouse, accounts: DataFrame, directory: DataFrame, re
     """Recompute published periods from the current marts and store those that changed.
 
     Returns the new version of each changed line. They are kept in a table of their own, by issue, since the report table then
-    holds the corrected lines. A period without changes is not rewritten.
+    holds the corrected lines. A period without changes is not rewritten. A report has a few hundred lines, which are kept while
+    they are compared and stored, so the marts are read once for each period.
     """
     issue = uuid.uuid4().hex[:12]
     wh.ensure(FORM_101_REISSUED)
     for report_date in report_dates:
         published = stored_period(wh, *report_period(report_date)).select(*FORM_101.columns)
-        current = form_101(accounts, directory, stored_balances(wh), stored_turnover(wh), report_date).select(*FORM_101.columns)
+        current = form_101(accounts, directory, stored_balances(wh), stored_turnover(wh), report_date).select(*FORM_101.columns).persist()
         changed = wh.append(FORM_101_REISSUED, current.exceptAll(published).withColumn("issue", F.lit(issue)))
         if changed or not published.exceptAll(current).isEmpty():
             write_report(wh, current, report_date, "reissue")
+        current.unpersist()
         wh.audit("reissue", "changed", str(report_date), changed)
     return wh.read(FORM_101_REISSUED).where(F.col("issue") == issue).select(*FORM_101.columns)
 
